@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators import inventory, versions
+from stockflow.operators import inventory, logistics, versions
 from stockflow.sources.tables import read_table
 
 
@@ -86,3 +86,33 @@ def abc_policy_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def demand_variability(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.demand_variability(demand_stats(spark, source_dir))
+
+
+# ---------------------------------------------------------------- logistics
+
+def delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return logistics.delivery_performance(_current(spark, source_dir))
+
+
+def logistics_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    return logistics.logistics_cost(_current(spark, source_dir))
+
+
+def warehouse_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return logistics.warehouse_performance(_current(spark, source_dir), read_table(spark, source_dir, "warehouses"))
+
+
+def lead_time_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    return logistics.lead_time_split(_current(spark, source_dir))
+
+
+def mode_mix_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return logistics.mode_mix_by_category(_current(spark, source_dir))
+
+
+def logistics_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    return logistics.logistics_breakdown(_current(spark, source_dir))
+
+
+def logistics_cost_tree(spark: SparkSession, source_dir: str) -> DataFrame:
+    return logistics.logistics_cost_tree(_current(spark, source_dir))
