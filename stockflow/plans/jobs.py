@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators import inventory, logistics, versions
+from stockflow.operators import features, inventory, logistics, outliers, quality, versions
 from stockflow.sources.tables import read_table
 
 
@@ -116,3 +116,67 @@ def logistics_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def logistics_cost_tree(spark: SparkSession, source_dir: str) -> DataFrame:
     return logistics.logistics_cost_tree(_current(spark, source_dir))
+
+
+# ---------------------------------------------------------------- quality
+
+def _dims(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, source_dir, name) for name in ("products", "warehouses", "suppliers", "customers")}
+
+
+def null_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.null_audit(read_table(spark, source_dir, "raw_orders"))
+
+
+def structural_null_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.structural_null_check(_current(spark, source_dir))
+
+
+def impute_missing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.imputation_values(_current(spark, source_dir))
+
+
+def quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.quality_checks(_current(spark, source_dir))
+
+
+def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = read_table(spark, source_dir, "raw_orders")
+    return quality.table_profile(raw, versions.current_orders(raw), _dims(spark, source_dir))
+
+
+def orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = _dims(spark, source_dir)
+    return quality.orphan_keys(_current(spark, source_dir), d["products"], d["warehouses"],
+                               d["suppliers"], d["customers"])
+
+
+def key_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.key_constraints(_current(spark, source_dir), _dims(spark, source_dir))
+
+
+def order_status_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.order_status_consistency(_current(spark, source_dir))
+
+
+def outlier_fences(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outliers.outlier_fences(_current(spark, source_dir))
+
+
+def approx_outlier_fences(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outliers.approx_outlier_fences(_current(spark, source_dir))
+
+
+def outlier_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders = _current(spark, source_dir)
+    return outliers.outlier_summary(outliers.outlier_fences(orders), orders)
+
+
+# ---------------------------------------------------------------- features
+
+def order_delivery_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return features.order_delivery_features(_current(spark, source_dir))
+
+
+def order_financial_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    return features.order_financial_features(_current(spark, source_dir))
