@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators import features, inventory, logistics, outliers, quality, versions
+from stockflow.operators import features, inventory, logistics, outliers, quality, reports, versions
 from stockflow.sources.tables import read_table
 
 
@@ -180,3 +180,80 @@ def order_delivery_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_financial_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return features.order_financial_features(_current(spark, source_dir))
+
+
+# ---------------------------------------------------------------- views and reports
+
+def vw_valid_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    reports.valid_orders(_current(spark, source_dir)).createOrReplaceTempView("vw_valid_orders")
+    return spark.table("vw_valid_orders")
+
+
+def vw_order_financials(spark: SparkSession, source_dir: str) -> DataFrame:
+    reports.order_financials(_current(spark, source_dir)).createOrReplaceTempView("vw_order_financials")
+    return spark.table("vw_order_financials")
+
+
+def vw_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    reports.delivery_view(_current(spark, source_dir)).createOrReplaceTempView("vw_delivery_performance")
+    return spark.table("vw_delivery_performance")
+
+
+def warehouse_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.warehouse_revenue(_current(spark, source_dir), read_table(spark, source_dir, "warehouses"))
+
+
+def carrier_mode_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.carrier_mode_cost(_current(spark, source_dir))
+
+
+def delivery_days_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.delivery_days_by_region(_current(spark, source_dir))
+
+
+def fill_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.fill_rate_by_category(_current(spark, source_dir))
+
+
+def inventory_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.inventory_turnover(_current(spark, source_dir), read_table(spark, source_dir, "products"))
+
+
+def late_by_region_carrier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.late_by_region_carrier(_current(spark, source_dir))
+
+
+def stock_availability(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.stock_availability(_current(spark, source_dir))
+
+
+def supplier_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.supplier_returns(_current(spark, source_dir), read_table(spark, source_dir, "suppliers"))
+
+
+def capacity_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.capacity_utilization(_current(spark, source_dir), read_table(spark, source_dir, "warehouses"))
+
+
+def monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.monthly_growth(_current(spark, source_dir))
+
+
+def expensive_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.expensive_routes(_current(spark, source_dir))
+
+
+def region_delay_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.region_delay_rank(_current(spark, source_dir))
+
+
+def category_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.category_profit(_current(spark, source_dir))
+
+
+def carrier_cost_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.carrier_cost_share(_current(spark, source_dir))
+
+
+def revenue_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.revenue_pareto(_current(spark, source_dir), read_table(spark, source_dir, "products"))

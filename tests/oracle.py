@@ -28,15 +28,19 @@ def _normal(v):
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         v = v.item()
     if isinstance(v, pd.Timestamp):
-        return v.date() if v.hour == v.minute == v.second == 0 else v.to_pydatetime()
+        v = v.to_pydatetime()
     try:
         import decimal
         if isinstance(v, decimal.Decimal):
             return float(v)
     except Exception:
         pass
-    if type(v).__name__ == "datetime" and v.hour == v.minute == v.second == 0 and v.tzinfo is None:
-        return v.date()
+    if type(v).__name__ == "datetime":
+        if v.tzinfo is not None:
+            import datetime as _dt
+            v = v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+        if v.hour == v.minute == v.second == v.microsecond == 0:
+            return v.date()
     return v
 
 
