@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators import features, inventory, logistics, outliers, quality, reports, versions
+from stockflow.operators import features, forecast, inventory, logistics, outliers, quality, reports, versions
 from stockflow.sources.tables import read_table
 
 
@@ -257,3 +257,49 @@ def carrier_cost_share(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.revenue_pareto(_current(spark, source_dir), read_table(spark, source_dir, "products"))
+
+
+# ---------------------------------------------------------------- trends and forecasts
+
+def monthly_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.monthly_trends(_current(spark, source_dir))
+
+
+def regional_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.regional_trends(_current(spark, source_dir))
+
+
+def forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.forecast_accuracy(_current(spark, source_dir))
+
+
+def weekly_demand(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.weekly_demand(_current(spark, source_dir))
+
+
+def seasonal_decomposition(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.seasonal_decomposition(forecast.weekly_demand(_current(spark, source_dir)))
+
+
+def seasonal_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.seasonal_index(_current(spark, source_dir))
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.forecast_demand(_current(spark, source_dir))
+
+
+def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.forecast_backtest(_current(spark, source_dir))
+
+
+def demand_forecast_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.forecast_demand(_current(spark, source_dir), keys=["category"])
+
+
+def actual_vs_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.actual_vs_forecast(_current(spark, source_dir))
+
+
+def peak_season_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.peak_season_uplift(_current(spark, source_dir))
