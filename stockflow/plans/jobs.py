@@ -11,7 +11,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators import features, forecast, inventory, logistics, outliers, quality, reports, versions
+from stockflow.operators import (
+    dashboards,
+    features,
+    forecast,
+    inventory,
+    logistics,
+    measures,
+    outliers,
+    quality,
+    reports,
+    versions,
+)
 from stockflow.sources.tables import read_table
 
 
@@ -303,3 +314,103 @@ def actual_vs_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def peak_season_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.peak_season_uplift(_current(spark, source_dir))
+
+
+# ---------------------------------------------------------------- KPI measures
+
+def kpi_executive(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measures.measures(_current(spark, source_dir), measures.EXECUTIVE)
+
+
+def kpi_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measures.measures(_current(spark, source_dir), measures.DELIVERY)
+
+
+def kpi_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measures.measures(_current(spark, source_dir), measures.INVENTORY)
+
+
+def kpi_logistics(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measures.measures(_current(spark, source_dir), measures.LOGISTICS)
+
+
+def kpi_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measures.measures(_current(spark, source_dir), measures.FORECAST)
+
+
+def kpi_stock_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measures.stock_position(_current(spark, source_dir), read_table(spark, source_dir, "products"),
+                                   read_table(spark, source_dir, "warehouses"))
+
+
+def kpi_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measures.supplier_cards(_current(spark, source_dir), read_table(spark, source_dir, "suppliers"))
+
+
+def kpi_sliced(spark: SparkSession, source_dir: str) -> DataFrame:
+    return measures.sliced(_current(spark, source_dir))
+
+
+# ---------------------------------------------------------------- dashboards and analyses
+
+def kpi_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.kpi_by_month(_current(spark, source_dir))
+
+
+def revenue_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.revenue_to_date(_current(spark, source_dir))
+
+
+def revenue_period_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.revenue_period_growth(_current(spark, source_dir))
+
+
+def revenue_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders = _current(spark, source_dir)
+    abc = inventory.abc_classification(orders, read_table(spark, source_dir, "products"))
+    return dashboards.revenue_breakdown(orders, abc)
+
+
+def profit_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.profit_bridge(_current(spark, source_dir))
+
+
+def kpi_vs_target(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.kpi_vs_target(_current(spark, source_dir), read_table(spark, source_dir, "warehouses"))
+
+
+def product_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Detail for every catalogue product (pass any product list to the operator)."""
+    return dashboards.product_detail(_current(spark, source_dir), read_table(spark, source_dir, "products"))
+
+
+def hub_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.hub_summary(_current(spark, source_dir), read_table(spark, source_dir, "warehouses"))
+
+
+def warehouse_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.warehouse_status_mix(_current(spark, source_dir))
+
+
+def on_time_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.on_time_heatmap(_current(spark, source_dir))
+
+
+def warehouse_rank_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.warehouse_rank_by_quarter(_current(spark, source_dir))
+
+
+def supplier_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.supplier_scorecard(_current(spark, source_dir), read_table(spark, source_dir, "suppliers"))
+
+
+def category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.category_mix(_current(spark, source_dir))
+
+
+def weekend_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.weekend_profile(_current(spark, source_dir))
+
+
+def supplier_quality_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.supplier_quality_drivers(supplier_scorecard(spark, source_dir))
