@@ -16,13 +16,16 @@ from stockflow.operators import (
     features,
     forecast,
     inventory,
+    ledger,
     logistics,
     measures,
     outliers,
     quality,
     reports,
+    rules,
     versions,
 )
+from stockflow.sources import calendar
 from stockflow.sources.tables import read_table
 
 
@@ -414,3 +417,31 @@ def weekend_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def supplier_quality_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboards.supplier_quality_drivers(supplier_scorecard(spark, source_dir))
+
+
+# ---------------------------------------------------------------- business rules and ledger
+
+def freight_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rules.freight_rating(_current(spark, source_dir), read_table(spark, source_dir, "products"))
+
+
+def promised_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rules.promised_lead_time(_current(spark, source_dir), read_table(spark, source_dir, "warehouses"))
+
+
+def standard_costing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rules.standard_costing(_current(spark, source_dir), read_table(spark, source_dir, "products"),
+                                  read_table(spark, source_dir, "warehouses"))
+
+
+def status_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    return rules.status_as_of(_current(spark, source_dir))
+
+
+def stock_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ledger.stock_ledger(_current(spark, source_dir), read_table(spark, source_dir, "products"),
+                               read_table(spark, source_dir, "suppliers"))
+
+
+def date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.date_dimension(read_table(spark, source_dir, "raw_orders"))
