@@ -117,3 +117,9 @@ def div0(a: Column, b: Column) -> Column:
 def safe_div(a: Column, b: Column) -> Column:
     """a / b as a double, or null when b is 0 or null."""
     return F.try_divide(a.cast("double"), F.nullif(b.cast("double"), F.lit(0.0)))
+
+
+def utc_date(ts: Column | str) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session time zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int"))

@@ -67,7 +67,9 @@ def revenue_period_growth(orders: DataFrame) -> DataFrame:
     m = monthly_revenue(orders)
     py = m.select(F.add_months("month_start", 12).alias("month_start"), F.col("revenue").alias("revenue_py"))
     pm = m.select(F.add_months("month_start", 1).alias("month_start"), F.col("revenue").alias("revenue_pm"))
-    growth = lambda prior: div0(F.col("revenue") - F.col(prior), F.col(prior))
+    def growth(prior: str) -> Column:
+        return div0(F.col("revenue") - F.col(prior), F.col(prior))
+
     return (m.join(py, "month_start", "left").join(pm, "month_start", "left")
             .select("month_start", "revenue", "revenue_py", "revenue_pm",
                     growth("revenue_py").alias("yoy_growth"), growth("revenue_pm").alias("mom_growth")))

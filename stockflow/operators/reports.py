@@ -35,6 +35,10 @@ def _money(c: str):
 
 # ---------------------------------------------------------------- views
 
+def valid_orders_condition():
+    return is_valid()
+
+
 def valid_orders(orders: DataFrame) -> DataFrame:
     """Every column of the orders that are not cancelled (null status excluded)."""
     return orders.filter(is_valid())

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.functions.orders import utc_date
 from stockflow.sources.tables import RAW_ORDERS_SCHEMA
 
 RAW_COLUMNS = [f.name for f in RAW_ORDERS_SCHEMA.fields]
@@ -42,7 +43,7 @@ def duplicate_versions_report(raw: DataFrame) -> DataFrame:
     marked = (raw.select("order_id", "ingested_at")
               .withColumn("_latest", F.max("ingested_at").over(by_order))
               .withColumn("_copy", F.row_number().over(by_copy)))
-    return (marked.groupBy(F.to_date("ingested_at").alias("arrival_date"))
+    return (marked.groupBy(utc_date("ingested_at").alias("arrival_date"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(F.col("_copy") > 1).alias("resent_rows"),
                  F.count_if((F.col("_copy") == 1) & (F.col("ingested_at") < F.col("_latest")))
@@ -56,7 +57,7 @@ def late_arrival_report(raw: DataFrame, late_after_days: int = 30) -> DataFrame:
     its order date to the UTC day it arrived.  Copies collapse on
     ``(order_id, ingested_at)``, which identifies a distinct row.
     """
-    lag = F.datediff(F.to_date("ingested_at"), F.col("order_date"))
+    lag = F.datediff(utc_date("ingested_at"), F.col("order_date"))
     per_order = (raw.select(F.date_format("order_date", "yyyy-MM").alias("order_month"),
                             "order_id", "ingested_at", lag.alias("lag_days"))
                  .groupBy("order_month", "order_id")

@@ -1,447 +1,423 @@
-"""Job functions: read the input tables from a folder and run one query.
+"""Job functions: read the input tables from a folder and compute one query.
 
 Each function takes ``(spark, source_dir)``, where ``source_dir`` holds
 ``raw_orders``, ``products``, ``warehouses``, ``suppliers`` and ``customers``
-as Parquet, and returns a lazy DataFrame with the query's columns.  Every query
-starts from the current version of each order, so each job also shows the
-exact plan Spark runs for it end to end.
+as Parquet, and returns a lazy DataFrame with the query's columns.  Every
+query starts from the current version of each order.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators import (
-    dashboards,
-    features,
-    forecast,
-    inventory,
-    ledger,
-    logistics,
-    measures,
-    outliers,
-    quality,
-    reports,
-    rules,
-    versions,
-)
-from stockflow.sources import calendar
-from stockflow.sources.tables import read_table
+from stockflow.plans import outputs, refresh
+from stockflow.plans.outputs import Inputs
+from stockflow.session import fresh_dir
 
 
-def _current(spark: SparkSession, source_dir: str) -> DataFrame:
-    return versions.current_orders(read_table(spark, source_dir, "raw_orders"))
-
-
-# ---------------------------------------------------------------- versions
-
 def duplicate_versions_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return versions.duplicate_versions_report(read_table(spark, source_dir, "raw_orders"))
+    return outputs.duplicate_versions_report(Inputs.read(spark, source_dir))
 
 
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return versions.late_arrival_report(read_table(spark, source_dir, "raw_orders"))
-
+    return outputs.late_arrival_report(Inputs.read(spark, source_dir))
 
-# ---------------------------------------------------------------- inventory
 
 def abc_classification(spark: SparkSession, source_dir: str) -> DataFrame:
-    return inventory.abc_classification(_current(spark, source_dir), read_table(spark, source_dir, "products"))
+    return outputs.abc_classification(Inputs.read(spark, source_dir))
 
 
 def abc_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return inventory.abc_summary(abc_classification(spark, source_dir))
+    return outputs.abc_summary(Inputs.read(spark, source_dir))
 
 
 def demand_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    return inventory.demand_stats(_current(spark, source_dir))
+    return outputs.demand_stats(Inputs.read(spark, source_dir))
 
 
 def demand_stats_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return inventory.demand_stats_summary(demand_stats(spark, source_dir))
+    return outputs.demand_stats_summary(Inputs.read(spark, source_dir))
 
 
 def latest_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    return inventory.latest_inventory(_current(spark, source_dir))
+    return outputs.latest_inventory(Inputs.read(spark, source_dir))
 
 
 def reorder_policy(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders = _current(spark, source_dir)
-    return inventory.reorder_policy(inventory.demand_stats(orders), orders,
-                                    read_table(spark, source_dir, "products"),
-                                    read_table(spark, source_dir, "suppliers"))
+    return outputs.reorder_policy(Inputs.read(spark, source_dir))
 
 
 def reorder_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return inventory.reorder_summary(reorder_policy(spark, source_dir))
+    return outputs.reorder_summary(Inputs.read(spark, source_dir))
 
 
 def network_reorder_flags(spark: SparkSession, source_dir: str) -> DataFrame:
-    return inventory.network_reorder_flags(reorder_policy(spark, source_dir), _current(spark, source_dir))
+    return outputs.network_reorder_flags(Inputs.read(spark, source_dir))
 
 
 def flat_policy_gap(spark: SparkSession, source_dir: str) -> DataFrame:
-    return inventory.flat_policy_gap(read_table(spark, source_dir, "products"),
-                                     read_table(spark, source_dir, "suppliers"),
-                                     reorder_policy(spark, source_dir))
+    return outputs.flat_policy_gap(Inputs.read(spark, source_dir))
 
 
 def inventory_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders = _current(spark, source_dir)
-    products = read_table(spark, source_dir, "products")
-    stats = inventory.demand_stats(orders)
-    policy = inventory.reorder_policy(stats, orders, products, read_table(spark, source_dir, "suppliers"))
-    return inventory.inventory_plan(inventory.abc_classification(orders, products), stats, policy)
+    return outputs.inventory_plan(Inputs.read(spark, source_dir))
 
 
 def abc_policy_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return inventory.abc_policy_profile(abc_classification(spark, source_dir), reorder_policy(spark, source_dir))
+    return outputs.abc_policy_profile(Inputs.read(spark, source_dir))
 
 
 def demand_variability(spark: SparkSession, source_dir: str) -> DataFrame:
-    return inventory.demand_variability(demand_stats(spark, source_dir))
+    return outputs.demand_variability(Inputs.read(spark, source_dir))
 
 
-# ---------------------------------------------------------------- logistics
-
 def delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return logistics.delivery_performance(_current(spark, source_dir))
+    return outputs.delivery_performance(Inputs.read(spark, source_dir))
 
 
 def logistics_cost(spark: SparkSession, source_dir: str) -> DataFrame:
-    return logistics.logistics_cost(_current(spark, source_dir))
+    return outputs.logistics_cost(Inputs.read(spark, source_dir))
 
 
 def warehouse_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return logistics.warehouse_performance(_current(spark, source_dir), read_table(spark, source_dir, "warehouses"))
+    return outputs.warehouse_performance(Inputs.read(spark, source_dir))
 
 
 def lead_time_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    return logistics.lead_time_split(_current(spark, source_dir))
+    return outputs.lead_time_split(Inputs.read(spark, source_dir))
 
 
 def mode_mix_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return logistics.mode_mix_by_category(_current(spark, source_dir))
+    return outputs.mode_mix_by_category(Inputs.read(spark, source_dir))
 
 
 def logistics_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    return logistics.logistics_breakdown(_current(spark, source_dir))
+    return outputs.logistics_breakdown(Inputs.read(spark, source_dir))
 
 
 def logistics_cost_tree(spark: SparkSession, source_dir: str) -> DataFrame:
-    return logistics.logistics_cost_tree(_current(spark, source_dir))
-
+    return outputs.logistics_cost_tree(Inputs.read(spark, source_dir))
 
-# ---------------------------------------------------------------- quality
 
-def _dims(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, source_dir, name) for name in ("products", "warehouses", "suppliers", "customers")}
+def _dims(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outputs._dims(Inputs.read(spark, source_dir))
 
 
 def null_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.null_audit(read_table(spark, source_dir, "raw_orders"))
+    return outputs.null_audit(Inputs.read(spark, source_dir))
 
 
 def structural_null_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.structural_null_check(_current(spark, source_dir))
+    return outputs.structural_null_check(Inputs.read(spark, source_dir))
 
 
 def impute_missing(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.imputation_values(_current(spark, source_dir))
+    return outputs.impute_missing(Inputs.read(spark, source_dir))
 
 
 def quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.quality_checks(_current(spark, source_dir))
+    return outputs.quality_checks(Inputs.read(spark, source_dir))
 
 
 def table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    raw = read_table(spark, source_dir, "raw_orders")
-    return quality.table_profile(raw, versions.current_orders(raw), _dims(spark, source_dir))
+    return outputs.table_profile(Inputs.read(spark, source_dir))
 
 
 def orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    d = _dims(spark, source_dir)
-    return quality.orphan_keys(_current(spark, source_dir), d["products"], d["warehouses"],
-                               d["suppliers"], d["customers"])
+    return outputs.orphan_keys(Inputs.read(spark, source_dir))
 
 
 def key_constraints(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.key_constraints(_current(spark, source_dir), _dims(spark, source_dir))
+    return outputs.key_constraints(Inputs.read(spark, source_dir))
 
 
 def order_status_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.order_status_consistency(_current(spark, source_dir))
+    return outputs.order_status_consistency(Inputs.read(spark, source_dir))
 
 
 def outlier_fences(spark: SparkSession, source_dir: str) -> DataFrame:
-    return outliers.outlier_fences(_current(spark, source_dir))
+    return outputs.outlier_fences(Inputs.read(spark, source_dir))
 
 
 def approx_outlier_fences(spark: SparkSession, source_dir: str) -> DataFrame:
-    return outliers.approx_outlier_fences(_current(spark, source_dir))
+    return outputs.approx_outlier_fences(Inputs.read(spark, source_dir))
 
 
 def outlier_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders = _current(spark, source_dir)
-    return outliers.outlier_summary(outliers.outlier_fences(orders), orders)
-
+    return outputs.outlier_summary(Inputs.read(spark, source_dir))
 
-# ---------------------------------------------------------------- features
 
 def order_delivery_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return features.order_delivery_features(_current(spark, source_dir))
+    return outputs.order_delivery_features(Inputs.read(spark, source_dir))
 
 
 def order_financial_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return features.order_financial_features(_current(spark, source_dir))
+    return outputs.order_financial_features(Inputs.read(spark, source_dir))
 
 
-# ---------------------------------------------------------------- views and reports
-
 def vw_valid_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    reports.valid_orders(_current(spark, source_dir)).createOrReplaceTempView("vw_valid_orders")
-    return spark.table("vw_valid_orders")
+    return outputs.vw_valid_orders(Inputs.read(spark, source_dir))
 
 
 def vw_order_financials(spark: SparkSession, source_dir: str) -> DataFrame:
-    reports.order_financials(_current(spark, source_dir)).createOrReplaceTempView("vw_order_financials")
-    return spark.table("vw_order_financials")
+    return outputs.vw_order_financials(Inputs.read(spark, source_dir))
 
 
 def vw_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    reports.delivery_view(_current(spark, source_dir)).createOrReplaceTempView("vw_delivery_performance")
-    return spark.table("vw_delivery_performance")
+    return outputs.vw_delivery_performance(Inputs.read(spark, source_dir))
 
 
 def warehouse_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.warehouse_revenue(_current(spark, source_dir), read_table(spark, source_dir, "warehouses"))
+    return outputs.warehouse_revenue(Inputs.read(spark, source_dir))
 
 
 def carrier_mode_cost(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.carrier_mode_cost(_current(spark, source_dir))
+    return outputs.carrier_mode_cost(Inputs.read(spark, source_dir))
 
 
 def delivery_days_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.delivery_days_by_region(_current(spark, source_dir))
+    return outputs.delivery_days_by_region(Inputs.read(spark, source_dir))
 
 
 def fill_rate_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.fill_rate_by_category(_current(spark, source_dir))
+    return outputs.fill_rate_by_category(Inputs.read(spark, source_dir))
 
 
 def inventory_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.inventory_turnover(_current(spark, source_dir), read_table(spark, source_dir, "products"))
+    return outputs.inventory_turnover(Inputs.read(spark, source_dir))
 
 
 def late_by_region_carrier(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.late_by_region_carrier(_current(spark, source_dir))
+    return outputs.late_by_region_carrier(Inputs.read(spark, source_dir))
 
 
 def stock_availability(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.stock_availability(_current(spark, source_dir))
+    return outputs.stock_availability(Inputs.read(spark, source_dir))
 
 
 def supplier_returns(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.supplier_returns(_current(spark, source_dir), read_table(spark, source_dir, "suppliers"))
+    return outputs.supplier_returns(Inputs.read(spark, source_dir))
 
 
 def capacity_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.capacity_utilization(_current(spark, source_dir), read_table(spark, source_dir, "warehouses"))
+    return outputs.capacity_utilization(Inputs.read(spark, source_dir))
 
 
 def monthly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.monthly_growth(_current(spark, source_dir))
+    return outputs.monthly_growth(Inputs.read(spark, source_dir))
 
 
 def expensive_routes(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.expensive_routes(_current(spark, source_dir))
+    return outputs.expensive_routes(Inputs.read(spark, source_dir))
 
 
 def region_delay_rank(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.region_delay_rank(_current(spark, source_dir))
+    return outputs.region_delay_rank(Inputs.read(spark, source_dir))
 
 
 def category_profit(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.category_profit(_current(spark, source_dir))
+    return outputs.category_profit(Inputs.read(spark, source_dir))
 
 
 def carrier_cost_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.carrier_cost_share(_current(spark, source_dir))
+    return outputs.carrier_cost_share(Inputs.read(spark, source_dir))
 
 
 def revenue_pareto(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.revenue_pareto(_current(spark, source_dir), read_table(spark, source_dir, "products"))
-
+    return outputs.revenue_pareto(Inputs.read(spark, source_dir))
 
-# ---------------------------------------------------------------- trends and forecasts
 
 def monthly_trends(spark: SparkSession, source_dir: str) -> DataFrame:
-    return forecast.monthly_trends(_current(spark, source_dir))
+    return outputs.monthly_trends(Inputs.read(spark, source_dir))
 
 
 def regional_trends(spark: SparkSession, source_dir: str) -> DataFrame:
-    return forecast.regional_trends(_current(spark, source_dir))
+    return outputs.regional_trends(Inputs.read(spark, source_dir))
 
 
 def forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
-    return forecast.forecast_accuracy(_current(spark, source_dir))
+    return outputs.forecast_accuracy(Inputs.read(spark, source_dir))
 
 
 def weekly_demand(spark: SparkSession, source_dir: str) -> DataFrame:
-    return forecast.weekly_demand(_current(spark, source_dir))
+    return outputs.weekly_demand(Inputs.read(spark, source_dir))
 
 
 def seasonal_decomposition(spark: SparkSession, source_dir: str) -> DataFrame:
-    return forecast.seasonal_decomposition(forecast.weekly_demand(_current(spark, source_dir)))
+    return outputs.seasonal_decomposition(Inputs.read(spark, source_dir))
 
 
 def seasonal_index(spark: SparkSession, source_dir: str) -> DataFrame:
-    return forecast.seasonal_index(_current(spark, source_dir))
+    return outputs.seasonal_index(Inputs.read(spark, source_dir))
 
 
 def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    return forecast.forecast_demand(_current(spark, source_dir))
+    return outputs.demand_forecast(Inputs.read(spark, source_dir))
 
 
 def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return forecast.forecast_backtest(_current(spark, source_dir))
+    return outputs.forecast_backtest(Inputs.read(spark, source_dir))
 
 
 def demand_forecast_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    return forecast.forecast_demand(_current(spark, source_dir), keys=["category"])
+    return outputs.demand_forecast_by_key(Inputs.read(spark, source_dir))
 
 
 def actual_vs_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    return forecast.actual_vs_forecast(_current(spark, source_dir))
+    return outputs.actual_vs_forecast(Inputs.read(spark, source_dir))
 
 
 def peak_season_uplift(spark: SparkSession, source_dir: str) -> DataFrame:
-    return forecast.peak_season_uplift(_current(spark, source_dir))
+    return outputs.peak_season_uplift(Inputs.read(spark, source_dir))
 
 
-# ---------------------------------------------------------------- KPI measures
-
 def kpi_executive(spark: SparkSession, source_dir: str) -> DataFrame:
-    return measures.measures(_current(spark, source_dir), measures.EXECUTIVE)
+    return outputs.kpi_executive(Inputs.read(spark, source_dir))
 
 
 def kpi_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
-    return measures.measures(_current(spark, source_dir), measures.DELIVERY)
+    return outputs.kpi_delivery(Inputs.read(spark, source_dir))
 
 
 def kpi_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
-    return measures.measures(_current(spark, source_dir), measures.INVENTORY)
+    return outputs.kpi_inventory(Inputs.read(spark, source_dir))
 
 
 def kpi_logistics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return measures.measures(_current(spark, source_dir), measures.LOGISTICS)
+    return outputs.kpi_logistics(Inputs.read(spark, source_dir))
 
 
 def kpi_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
-    return measures.measures(_current(spark, source_dir), measures.FORECAST)
+    return outputs.kpi_forecast(Inputs.read(spark, source_dir))
 
 
 def kpi_stock_position(spark: SparkSession, source_dir: str) -> DataFrame:
-    return measures.stock_position(_current(spark, source_dir), read_table(spark, source_dir, "products"),
-                                   read_table(spark, source_dir, "warehouses"))
+    return outputs.kpi_stock_position(Inputs.read(spark, source_dir))
 
 
 def kpi_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
-    return measures.supplier_cards(_current(spark, source_dir), read_table(spark, source_dir, "suppliers"))
+    return outputs.kpi_supplier(Inputs.read(spark, source_dir))
 
 
 def kpi_sliced(spark: SparkSession, source_dir: str) -> DataFrame:
-    return measures.sliced(_current(spark, source_dir))
-
+    return outputs.kpi_sliced(Inputs.read(spark, source_dir))
 
-# ---------------------------------------------------------------- dashboards and analyses
 
 def kpi_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboards.kpi_by_month(_current(spark, source_dir))
+    return outputs.kpi_by_month(Inputs.read(spark, source_dir))
 
 
 def revenue_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboards.revenue_to_date(_current(spark, source_dir))
+    return outputs.revenue_to_date(Inputs.read(spark, source_dir))
 
 
 def revenue_period_growth(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboards.revenue_period_growth(_current(spark, source_dir))
+    return outputs.revenue_period_growth(Inputs.read(spark, source_dir))
 
 
 def revenue_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
-    orders = _current(spark, source_dir)
-    abc = inventory.abc_classification(orders, read_table(spark, source_dir, "products"))
-    return dashboards.revenue_breakdown(orders, abc)
+    return outputs.revenue_breakdown(Inputs.read(spark, source_dir))
 
 
 def profit_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboards.profit_bridge(_current(spark, source_dir))
+    return outputs.profit_bridge(Inputs.read(spark, source_dir))
 
 
 def kpi_vs_target(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboards.kpi_vs_target(_current(spark, source_dir), read_table(spark, source_dir, "warehouses"))
+    return outputs.kpi_vs_target(Inputs.read(spark, source_dir))
 
 
 def product_detail(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Detail for every catalogue product (pass any product list to the operator)."""
-    return dashboards.product_detail(_current(spark, source_dir), read_table(spark, source_dir, "products"))
+    return outputs.product_detail(Inputs.read(spark, source_dir))
 
 
 def hub_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboards.hub_summary(_current(spark, source_dir), read_table(spark, source_dir, "warehouses"))
+    return outputs.hub_summary(Inputs.read(spark, source_dir))
 
 
 def warehouse_status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboards.warehouse_status_mix(_current(spark, source_dir))
+    return outputs.warehouse_status_mix(Inputs.read(spark, source_dir))
 
 
 def on_time_heatmap(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboards.on_time_heatmap(_current(spark, source_dir))
+    return outputs.on_time_heatmap(Inputs.read(spark, source_dir))
 
 
 def warehouse_rank_by_quarter(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboards.warehouse_rank_by_quarter(_current(spark, source_dir))
+    return outputs.warehouse_rank_by_quarter(Inputs.read(spark, source_dir))
 
 
 def supplier_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboards.supplier_scorecard(_current(spark, source_dir), read_table(spark, source_dir, "suppliers"))
+    return outputs.supplier_scorecard(Inputs.read(spark, source_dir))
 
 
 def category_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboards.category_mix(_current(spark, source_dir))
+    return outputs.category_mix(Inputs.read(spark, source_dir))
 
 
 def weekend_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboards.weekend_profile(_current(spark, source_dir))
+    return outputs.weekend_profile(Inputs.read(spark, source_dir))
 
 
 def supplier_quality_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return dashboards.supplier_quality_drivers(supplier_scorecard(spark, source_dir))
+    return outputs.supplier_quality_drivers(Inputs.read(spark, source_dir))
 
 
-# ---------------------------------------------------------------- business rules and ledger
-
 def freight_rating(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rules.freight_rating(_current(spark, source_dir), read_table(spark, source_dir, "products"))
+    return outputs.freight_rating(Inputs.read(spark, source_dir))
 
 
 def promised_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rules.promised_lead_time(_current(spark, source_dir), read_table(spark, source_dir, "warehouses"))
+    return outputs.promised_lead_time(Inputs.read(spark, source_dir))
 
 
 def standard_costing(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rules.standard_costing(_current(spark, source_dir), read_table(spark, source_dir, "products"),
-                                  read_table(spark, source_dir, "warehouses"))
+    return outputs.standard_costing(Inputs.read(spark, source_dir))
 
 
 def status_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rules.status_as_of(_current(spark, source_dir))
+    return outputs.status_as_of(Inputs.read(spark, source_dir))
 
 
 def stock_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ledger.stock_ledger(_current(spark, source_dir), read_table(spark, source_dir, "products"),
-                               read_table(spark, source_dir, "suppliers"))
+    return outputs.stock_ledger(Inputs.read(spark, source_dir))
 
 
 def date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    return calendar.date_dimension(read_table(spark, source_dir, "raw_orders"))
+    return outputs.date_dimension(Inputs.read(spark, source_dir))
+
+
+def current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outputs.current_orders_table(Inputs.read(spark, source_dir))
+
+
+def upsert_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outputs.upsert_fact_orders(Inputs.read(spark, source_dir))
+
+
+def clean_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outputs.clean_orders(Inputs.read(spark, source_dir))
+
+
+def load_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outputs.load_star_schema(Inputs.read(spark, source_dir))
+
+
+def end_to_end_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the whole refresh into a new folder; list every table written with its rows."""
+    src = Inputs.read(spark, source_dir)
+    return refresh.refresh(spark, src.raw_orders, src.products, src.warehouses, src.suppliers, src.customers,
+                           fresh_dir(spark, "refresh"))
+
+
+def stream_current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the feed files of ``source_dir`` into a new current-orders table."""
+    return outputs.stream_current_orders(Inputs.read(spark, source_dir), source_dir, "raw_orders*.parquet")
+
+
+def stream_inventory_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outputs.stream_inventory_snapshot(Inputs.read(spark, source_dir), source_dir, "raw_orders*.parquet")
+
+
+def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outputs.stream_daily_revenue(Inputs.read(spark, source_dir), source_dir, "raw_orders*.parquet")
