@@ -123,3 +123,18 @@ def utc_date(ts: Column | str) -> Column:
     """Calendar day of a timestamp in UTC, whatever the session time zone."""
     t = F.col(ts) if isinstance(ts, str) else ts
     return F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int"))
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Sum of a double column with few decimals (stock levels, distances, rounded
+    percentages), added as decimals so the total does not depend on the order
+    in which partitions are combined; returned as a double."""
+    x = F.col(c) if isinstance(c, str) else c
+    return F.sum(x.cast("decimal(38,6)")).cast("double")
+
+
+def exact_avg(c: Column | str) -> Column:
+    """Mean of such a column: exact decimal sum over the non-null count."""
+    x = F.col(c) if isinstance(c, str) else c
+    return F.try_divide(F.sum(x.cast("decimal(38,6)")).cast("double"),
+                        F.nullif(F.count(x), F.lit(0)).cast("double"))

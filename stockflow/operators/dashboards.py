@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.joins import join_null_safe
 from stockflow.functions.orders import (
     div0,
+    exact_sum,
     fill_rate,
     forecast_error_pct,
     is_delivered,
@@ -117,7 +118,7 @@ def profit_bridge(orders: DataFrame) -> DataFrame:
 
 def network_utilization(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Summed latest readings over summed capacity (one row)."""
-    units = latest_inventory(orders).agg(F.sum("inventory_level").alias("_u"))
+    units = latest_inventory(orders).agg(exact_sum("inventory_level").alias("_u"))
     cap = warehouses.agg(F.sum("capacity_units").alias("_c"))
     return units.crossJoin(cap).select(div0(F.col("_u"), F.col("_c")).alias("utilization"))
 
@@ -162,7 +163,7 @@ def product_detail(orders: DataFrame, chosen: DataFrame) -> DataFrame:
 def hub_summary(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Every warehouse with its hub, region, capacity, orders and current stock units."""
     counts = orders.groupBy("warehouse_id").agg(F.count(F.lit(1)).alias("_n"))
-    units = latest_inventory(orders).groupBy("warehouse_id").agg(F.sum("inventory_level").alias("_u"))
+    units = latest_inventory(orders).groupBy("warehouse_id").agg(exact_sum("inventory_level").alias("_u"))
     return (warehouses.select("warehouse_id", "hub_city", "region", "capacity_units")
             .join(counts, "warehouse_id", "left").join(units, "warehouse_id", "left")
             .select("warehouse_id", "hub_city", "region", "capacity_units",
@@ -331,7 +332,7 @@ f AS (SELECT avg(CASE WHEN order_quantity <= 0 THEN 1.0 WHEN stock_issued / orde
                  ELSE stock_issued / order_quantity END) AS fr,
         {_div0('count(*) FILTER (WHERE ' + _DELIVERED + ' AND NOT ' + _LATE + ')', 'count(*) FILTER (WHERE ' + _DELIVERED + ')')} AS otr
       FROM current_orders),
-u AS (SELECT {_div0('(SELECT sum(inventory_level) FROM latest)', '(SELECT sum(capacity_units) FROM warehouses)')} AS ut)
+u AS (SELECT {_div0('(SELECT CAST(sum(CAST(inventory_level AS DECIMAL(38,6))) AS DOUBLE) FROM latest)', '(SELECT sum(capacity_units) FROM warehouses)')} AS ut)
 SELECT 'fill_rate' AS measure, fr AS actual, 0.90::DOUBLE AS target, fr >= 0.90 AS meets FROM f
 UNION ALL SELECT 'utilization', ut, 1.00::DOUBLE, ut <= 1.00 FROM u
 UNION ALL SELECT 'on_time_rate', otr, 0.923::DOUBLE, otr >= 0.923 FROM f
@@ -353,7 +354,7 @@ FROM (SELECT DISTINCT product_id FROM products) p LEFT JOIN a USING (product_id)
 HUB_SUMMARY_SQL = f"""
 WITH {_CURRENT}, {_LATEST},
 n AS (SELECT warehouse_id, count(*) AS n FROM current_orders GROUP BY 1),
-u AS (SELECT warehouse_id, sum(inventory_level) AS u FROM latest GROUP BY 1)
+u AS (SELECT warehouse_id, CAST(sum(CAST(inventory_level AS DECIMAL(38,6))) AS DOUBLE) AS u FROM latest GROUP BY 1)
 SELECT w.warehouse_id, w.hub_city, w.region, w.capacity_units, CAST(coalesce(n, 0) AS BIGINT) AS orders,
   coalesce(u, 0.0) AS current_units
 FROM warehouses w LEFT JOIN n USING (warehouse_id) LEFT JOIN u USING (warehouse_id)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.orders import is_valid
+from stockflow.functions.orders import exact_sum, is_valid
 from stockflow.functions.rounding import round_even
 from stockflow.operators.ranking import running_sum
 
@@ -186,7 +186,7 @@ def reorder_summary(policy: DataFrame) -> DataFrame:
 def network_reorder_flags(policy: DataFrame, orders: DataFrame) -> DataFrame:
     """Compare stock summed over warehouses with the network reorder point."""
     units = (latest_inventory(orders).groupBy("product_id")
-             .agg(F.sum("inventory_level").alias("network_units")))
+             .agg(exact_sum("inventory_level").alias("network_units")))
     return (policy.select("product_id", "reorder_point")
             .join(units, "product_id", "left")
             .select("product_id", "network_units", "reorder_point",
@@ -360,7 +360,7 @@ FROM policy
 NETWORK_REORDER_FLAGS_SQL = f"""
 WITH policy AS ({REORDER_POLICY_SQL}),
 latest AS ({LATEST_INVENTORY_SQL}),
-units AS (SELECT product_id, sum(inventory_level) AS network_units FROM latest GROUP BY product_id)
+units AS (SELECT product_id, CAST(sum(CAST(inventory_level AS DECIMAL(38,6))) AS DOUBLE) AS network_units FROM latest GROUP BY product_id)
 SELECT p.product_id, u.network_units, p.reorder_point,
   coalesce(u.network_units < p.reorder_point, false) AS reorder_needed
 FROM policy p LEFT JOIN units u USING (product_id)

@@ -23,6 +23,8 @@ from stockflow.functions.orders import (
     profit,
     safe_div,
     total_cost,
+    exact_avg,
+    exact_sum,
 )
 from stockflow.functions.rounding import round_half_up
 from stockflow.operators.inventory import latest_inventory
@@ -132,7 +134,7 @@ def inventory_turnover(orders: DataFrame, products: DataFrame, top: int = 15) ->
     valid = is_valid()
     agg = (orders.groupBy("product_id")
            .agg(F.sum(F.when(valid, F.col("order_quantity"))).alias("units_sold"),
-                F.count_if(valid).alias("_valid_rows"), F.avg("inventory_level").alias("_inv"))
+                F.count_if(valid).alias("_valid_rows"), exact_avg("inventory_level").alias("_inv"))
            .filter(F.col("_valid_rows") > 0))
     ratio = round_half_up(safe_div(F.col("units_sold"), F.col("_inv")), 2)
     return (agg.join(products.select("product_id", "product_name", "category"), "product_id")
@@ -177,7 +179,7 @@ def supplier_returns(orders: DataFrame, suppliers: DataFrame, top: int = 10) ->
 
 def capacity_utilization(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Current stock units per warehouse against capacity (may exceed 100%)."""
-    units = latest_inventory(orders).groupBy("warehouse_id").agg(F.sum("inventory_level").alias("_units"))
+    units = latest_inventory(orders).groupBy("warehouse_id").agg(exact_sum("inventory_level").alias("_units"))
     return (units.join(warehouses.select("warehouse_id", "hub_city", "capacity_units"), "warehouse_id")
             .select("warehouse_id", "hub_city", "capacity_units",
                     round_half_up("_units", 0).alias("current_units"),
@@ -209,7 +211,7 @@ def expensive_routes(orders: DataFrame, top: int = 10, min_share_divisor: float
     """
     threshold = orders.agg((F.count(F.lit(1)) / F.lit(min_share_divisor)).alias("_min"))
     agg = (orders.filter(is_valid()).groupBy("region", "carrier", "transportation_mode")
-           .agg(F.count(F.lit(1)).alias("shipments"), F.avg("distance_km").alias("_km"),
+           .agg(F.count(F.lit(1)).alias("shipments"), exact_avg("distance_km").alias("_km"),
                 F.sum("shipping_cost").alias("_cost"), F.count("shipping_cost").alias("_n")))
     return (agg.crossJoin(threshold).filter(F.col("shipments") > F.col("_min"))
             .select("region", "carrier", "transportation_mode", "shipments",
@@ -234,7 +236,7 @@ def category_profit(orders: DataFrame) -> DataFrame:
     """Valid orders, revenue, profit (r0) and mean row margin (r1) per category."""
     return (orders.filter(is_valid()).groupBy("category")
             .agg(F.count(F.lit(1)).alias("total_orders"), F.sum("selling_price").alias("_rev"),
-                 F.sum(profit()).alias("_profit"), F.avg(margin_pct()).alias("_margin"))
+                 F.sum(profit()).alias("_profit"), exact_avg(margin_pct()).alias("_margin"))
             .select("category", "total_orders", round_half_up(_money("_rev"), 0).alias("total_revenue"),
                     round_half_up(_money("_profit"), 0).alias("total_profit"),
                     round_half_up("_margin", 1).alias("avg_margin_pct")))
@@ -354,7 +356,8 @@ SELECT category, count(*) AS total_orders, {_h('100.0 * avg(fr)', 1)} AS avg_fil
 INVENTORY_TURNOVER_SQL = f"""
 WITH {_CURRENT},
 a AS (SELECT product_id, CAST(sum(order_quantity) FILTER (WHERE {_VALID}) AS BIGINT) AS units_sold,
-        count(*) FILTER (WHERE {_VALID}) AS n_valid, avg(inventory_level) AS inv
+        count(*) FILTER (WHERE {_VALID}) AS n_valid,
+        CAST(sum(CAST(inventory_level AS DECIMAL(38,6))) AS DOUBLE) / NULLIF(count(inventory_level), 0) AS inv
       FROM current_orders GROUP BY product_id)
 SELECT a.product_id, p.product_name, p.category, units_sold, {_h('inv', 1)} AS avg_inventory,
   {_h('units_sold / NULLIF(inv, 0)', 2)} AS turnover_ratio
@@ -389,7 +392,7 @@ ORDER BY return_pct DESC NULLS LAST, s.supplier_id LIMIT 10
 
 CAPACITY_UTILIZATION_SQL = f"""
 WITH {_CURRENT}, {_LATEST},
-u AS (SELECT warehouse_id, sum(inventory_level) AS units FROM latest GROUP BY warehouse_id)
+u AS (SELECT warehouse_id, CAST(sum(CAST(inventory_level AS DECIMAL(38,6))) AS DOUBLE) AS units FROM latest GROUP BY warehouse_id)
 SELECT u.warehouse_id, w.hub_city, w.capacity_units, {_h('units', 0)} AS current_units,
   {_h('100.0 * units / NULLIF(CAST(w.capacity_units AS DOUBLE), 0)', 1)} AS utilization_pct
 FROM u JOIN warehouses w USING (warehouse_id)
@@ -406,7 +409,8 @@ FROM l
 
 EXPENSIVE_ROUTES_SQL = f"""
 WITH {_CURRENT},
-a AS (SELECT region, carrier, transportation_mode, count(*) AS shipments, avg(distance_km) AS km,
+a AS (SELECT region, carrier, transportation_mode, count(*) AS shipments,
+        CAST(sum(CAST(distance_km AS DECIMAL(38,6))) AS DOUBLE) / NULLIF(count(distance_km), 0) AS km,
         CAST(sum(shipping_cost) AS DOUBLE) / NULLIF(count(shipping_cost), 0) AS cost
       FROM current_orders WHERE {_VALID} GROUP BY region, carrier, transportation_mode)
 SELECT region, carrier, transportation_mode, shipments, {_h('km', 0)} AS avg_distance_km, {_h('cost', 0)} AS avg_shipping_cost
@@ -425,7 +429,8 @@ SELECT region, deliveries, late_pct, CAST(rank() OVER (ORDER BY late_pct DESC) A
 CATEGORY_PROFIT_SQL = f"""
 WITH {_CURRENT}
 SELECT category, count(*) AS total_orders, {_h('CAST(sum(selling_price) AS DOUBLE)', 0)} AS total_revenue,
-  {_h('CAST(sum(' + _PROFIT + ') AS DOUBLE)', 0)} AS total_profit, {_h('avg(' + _MARGIN + ')', 1)} AS avg_margin_pct
+  {_h('CAST(sum(' + _PROFIT + ') AS DOUBLE)', 0)} AS total_profit,
+  {_h('CAST(sum(CAST(' + _MARGIN + ' AS DECIMAL(38,6))) AS DOUBLE) / NULLIF(count(' + _MARGIN + '), 0)', 1)} AS avg_margin_pct
 FROM current_orders WHERE {_VALID} GROUP BY category
 """
 
