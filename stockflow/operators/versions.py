@@ -20,14 +20,17 @@ RAW_COLUMNS = [f.name for f in RAW_ORDERS_SCHEMA.fields]
 def current_orders(raw: DataFrame) -> DataFrame:
     """Latest version of every order_id, all columns unchanged.
 
-    One hash shuffle on ``order_id``; Catalyst turns the ``row_number() = 1``
-    filter into a per-partition group limit before the exchange, so superseded
-    versions and copies are dropped map-side, and only the columns a query uses
-    are carried through.  Copies tie on ``ingested_at`` and are identical, so
-    the kept row does not depend on row order.
+    One hash shuffle on ``order_id``, then a sort and ``row_number`` inside
+    each partition.  The shuffle is requested explicitly so the optimizer does
+    not add a per-split sort before it to drop superseded versions early: only
+    a few percent of rows are superseded, so that sort would cost more than the
+    rows it saves.  Only the columns a query uses are carried.  Copies tie on
+    ``ingested_at`` and are identical, so the kept row does not depend on row
+    order.
     """
     latest_first = Window.partitionBy("order_id").orderBy(F.col("ingested_at").desc())
-    return (raw.withColumn("_version", F.row_number().over(latest_first))
+    return (raw.repartition("order_id")
+            .withColumn("_version", F.row_number().over(latest_first))
             .filter(F.col("_version") == 1)
             .drop("_version"))
 

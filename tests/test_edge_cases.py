@@ -229,3 +229,23 @@ def test_current_orders_ignore_copies_and_row_order(spark):
     once = {r.order_id: r.order_status for r in versions.current_orders(df).collect()}
     twice = {r.order_id: r.order_status for r in versions.current_orders(df.union(df).orderBy(F.rand(7))).collect()}
     assert once == twice == {"A": "Delivered", "B": "Delivered"}
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_exact_quantiles_both_paths_match_numpy(spark, limit):
+    import numpy as np
+
+    from stockflow.operators.quantiles import exact_quantiles, value_histogram
+
+    rng = np.random.default_rng(5)
+    hot = rng.integers(0, 500, 3000).astype(float)       # one group with most rows
+    cold = rng.normal(50, 10, 40).round(1)
+    rows = [("hot", float(v)) for v in hot] + [("cold", float(v)) for v in cold] + [("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    hist = value_histogram(df, ["g"], "v").checkpoint()
+    got = {r.g: (r.q1, r.q3) for r in
+           exact_quantiles(hist, ["g"], "v", {"q1": 0.25, "q3": 0.75}, buckets=7, in_memory_limit=limit).collect()}
+    assert set(got) == {"hot", "cold"}
+    for name, values in (("hot", hot), ("cold", cold)):
+        assert got[name][0] == pytest.approx(np.quantile(values, 0.25))
+        assert got[name][1] == pytest.approx(np.quantile(values, 0.75))
