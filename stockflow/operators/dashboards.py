@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions.joins import join_null_safe
+from stockflow.functions.joins import attach_row, join_null_safe
 from stockflow.functions.orders import (
     div0,
     exact_sum,
@@ -30,6 +30,7 @@ from stockflow.operators.forecast import month_spine
 from stockflow.operators.inventory import ABC_CLASSIFICATION_SQL, latest_inventory
 from stockflow.operators.logistics import stack_dimensions
 from stockflow.operators.measures import measures
+from stockflow.session import materialize
 
 MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
@@ -65,7 +66,7 @@ def revenue_period_growth(orders: DataFrame) -> DataFrame:
     Prior periods come from self-joins on shifted month starts, so month
     lengths and leap days do not matter and a missing prior stays null.
     """
-    m = monthly_revenue(orders)
+    m = materialize(monthly_revenue(orders))
     py = m.select(F.add_months("month_start", 12).alias("month_start"), F.col("revenue").alias("revenue_py"))
     pm = m.select(F.add_months("month_start", 1).alias("month_start"), F.col("revenue").alias("revenue_pm"))
     def growth(prior: str) -> Column:
@@ -120,13 +121,13 @@ def network_utilization(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Summed latest readings over summed capacity (one row)."""
     units = latest_inventory(orders).agg(exact_sum("inventory_level").alias("_u"))
     cap = warehouses.agg(F.sum("capacity_units").alias("_c"))
-    return units.crossJoin(cap).select(div0(F.col("_u"), F.col("_c")).alias("utilization"))
+    return attach_row(units, cap).select(div0(F.col("_u"), F.col("_c")).alias("utilization"))
 
 
 def kpi_vs_target(orders: DataFrame, warehouses: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
     """Fill rate, utilisation and on-time rate against their targets."""
     t = {**TARGETS, **(targets or {})}
-    m = measures(orders, ["fill_rate", "on_time_rate"]).crossJoin(network_utilization(orders, warehouses))
+    m = attach_row(measures(orders, ["fill_rate", "on_time_rate"]), network_utilization(orders, warehouses))
     rows = F.array(
         F.struct(F.lit("fill_rate").alias("measure"), F.col("fill_rate").alias("actual"),
                  F.lit(t["fill_rate"]).alias("target"), (F.col("fill_rate") >= t["fill_rate"]).alias("meets")),
@@ -223,7 +224,7 @@ def category_mix(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.sum(profit()).alias("profit"),
         F.avg(margin_pct(rounded=False)).alias("avg_margin_pct"), F.count_if(stockout()).alias("_so"))
     totals = agg.agg(F.sum("orders").alias("_rows"), F.sum("profit").alias("_profit"))
-    return (agg.crossJoin(totals)
+    return (attach_row(agg, totals)
             .select("category", "orders", (F.col("orders") / F.col("_rows").cast("double")).alias("order_share"),
                     F.col("profit").cast("decimal(18,2)").alias("profit"),
                     F.try_divide(F.col("profit").cast("double"), F.nullif(F.col("_profit").cast("double"), F.lit(0.0)))
@@ -237,7 +238,7 @@ def weekend_profile(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.sum("selling_price").cast("decimal(18,2)").alias("revenue"),
         F.sum("selling_price").alias("_s"), F.count("selling_price").alias("_n"))
     total = agg.agg(F.sum("orders").alias("_rows"))
-    return (agg.crossJoin(total)
+    return (attach_row(agg, total)
             .select("is_weekend_order", "orders", "revenue",
                     F.try_divide(F.col("_s").cast("double"), F.nullif(F.col("_n"), F.lit(0)).cast("double"))
                     .alias("avg_order_value"),
@@ -258,7 +259,7 @@ def supplier_quality_drivers(scorecard: DataFrame, best: int = 5) -> DataFrame:
                        F.sum("orders").alias("_all"))
     low = (active.orderBy(F.col("return_rate").asc(), F.col("supplier_id").asc()).limit(best)
            .agg(F.coalesce(F.sum("orders"), F.lit(0)).cast("bigint").alias("low_return_orders")))
-    return (stats.crossJoin(low)
+    return (attach_row(stats, low)
             .select("corr_defect", "corr_lead_time", "low_return_orders",
                     F.try_divide(F.col("low_return_orders").cast("double"), F.nullif(F.col("_all").cast("double"), F.lit(0.0)))
                     .alias("low_return_share")))

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.orders import exact_sum, is_valid
+from stockflow.functions.joins import attach_row
 from stockflow.functions.rounding import round_even
 from stockflow.operators.ranking import running_sum
+from stockflow.session import materialize
 
 # Planning constants of the reorder policy.
 ORDER_COST = 500.0          # cost of placing one replenishment order
@@ -24,6 +26,12 @@ YEARS_OF_HISTORY = 2.0      # years the demand history covers
 ABC_CUTOFFS = (0.70, 0.90)  # cumulative revenue share closing classes A and B
 
 
+def valid_revenue(orders: DataFrame) -> DataFrame:
+    """Valid revenue per product with at least one valid order: ``(product_id, revenue)``."""
+    return (orders.filter(is_valid()).groupBy("product_id")
+            .agg(F.coalesce(F.sum("selling_price"), F.lit(0)).cast("decimal(18,2)").alias("revenue")))
+
+
 def abc_classification(orders: DataFrame, products: DataFrame,
                        a_cut: float = ABC_CUTOFFS[0], b_cut: float = ABC_CUTOFFS[1],
                        buckets: int = 16) -> DataFrame:
@@ -33,15 +41,19 @@ def abc_classification(orders: DataFrame, products: DataFrame,
     share counts each product once, so tied products may fall in different
     classes, and the product that crosses ``a_cut`` is already B.
     """
-    revenue = (orders.filter(is_valid())
-               .groupBy("product_id")
-               .agg(F.coalesce(F.sum("selling_price"), F.lit(0)).cast("decimal(18,2)").alias("revenue")))
+    return abc_from_revenue(valid_revenue(orders), products, a_cut, b_cut, buckets)
+
+
+def abc_from_revenue(revenue: DataFrame, products: DataFrame, a_cut: float = ABC_CUTOFFS[0],
+                     b_cut: float = ABC_CUTOFFS[1], buckets: int = 16) -> DataFrame:
+    """ABC classes from a ``(product_id, revenue)`` table (see ``abc_classification``)."""
+    revenue = materialize(revenue)
     total = revenue.agg(F.sum("revenue").cast("double").alias("_total"))
     ranked = running_sum(revenue, "revenue", "revenue", tiebreak=["product_id"],
                          buckets=buckets, sum_name="_running", position_name="revenue_rank")
     names = products.select("product_id", "product_name", "category")
     cumulative = F.try_divide(F.col("_running").cast("double"), F.nullif(F.col("_total"), F.lit(0.0)))
-    return (ranked.crossJoin(total)
+    return (attach_row(ranked, total)
             .join(names, "product_id", "left")
             .select("product_id", "product_name", "category", "revenue",
                     F.try_divide(F.col("revenue").cast("double"), F.nullif(F.col("_total"), F.lit(0.0)))
@@ -59,7 +71,45 @@ def abc_summary(abc: DataFrame) -> DataFrame:
                  round_even(F.sum("revenue_share"), 3).alias("revenue_share")))
 
 
+def stock_base(orders: DataFrame) -> DataFrame:
+    """Per (product, warehouse, order day): summed demand, the day's latest
+    non-null stock reading, and valid revenue and rows.
+
+    One shuffle of the current orders feeds every inventory statistic: daily
+    demand, latest readings per product or per (warehouse, product), and ABC
+    revenue.  The result is much smaller than the orders and several branches
+    read it, so it is materialised once.
+    """
+    reading = F.when(F.col("inventory_level").isNotNull(),
+                     F.struct("order_date", "order_id", "inventory_level"))
+    valid = is_valid()
+    return materialize(orders.groupBy("product_id", "warehouse_id", "order_date").agg(
+        F.sum("demand").alias("_demand"), F.max(reading).alias("_latest"),
+        F.sum(F.when(valid, F.col("selling_price"))).alias("_valid_revenue"),
+        F.count_if(valid).alias("_valid_rows")))
+
+
+def valid_revenue_from_base(base: DataFrame) -> DataFrame:
+    """``valid_revenue`` computed from ``stock_base``."""
+    return (base.groupBy("product_id")
+            .agg(F.coalesce(F.sum("_valid_revenue"), F.lit(0)).cast("decimal(18,2)").alias("revenue"),
+                 F.sum("_valid_rows").alias("_rows"))
+            .filter(F.col("_rows") > 0).drop("_rows"))
+
+
+def latest_from_base(base: DataFrame, keys: list[str]) -> DataFrame:
+    """Latest readings per ``keys`` (product, or warehouse and product) from ``stock_base``."""
+    return (base.filter(F.col("_latest").isNotNull()).groupBy(*keys).agg(F.max("_latest").alias("_l"))
+            .select(*keys, F.col("_l.inventory_level").alias("inventory_level"),
+                    F.col("_l.order_date").alias("as_of_date"), F.col("_l.order_id").alias("order_id")))
+
+
 def demand_stats(orders: DataFrame) -> DataFrame:
+    """Daily demand statistics per product from current orders (see ``demand_stats_from_base``)."""
+    return demand_stats_from_base(stock_base(orders))
+
+
+def demand_stats_from_base(base: DataFrame) -> DataFrame:
     """Daily demand mean and sample deviation per product, zero-filled.
 
     The calendar is every day from the first to the last order date of all
@@ -68,16 +118,16 @@ def demand_stats(orders: DataFrame) -> DataFrame:
     S1 and S2 are the sums of daily demand and of its squares, kept exact as
     decimals.
     """
-    span = orders.agg((F.datediff(F.max("order_date"), F.min("order_date")) + 1).alias("_days"))
-    daily = (orders.groupBy("product_id", "order_date")
-             .agg(F.coalesce(F.sum("demand"), F.lit(0)).alias("_day")))
+    span = base.agg((F.datediff(F.max("order_date"), F.min("order_date")) + 1).alias("_days"))
+    daily = (base.groupBy("product_id", "order_date")
+             .agg(F.coalesce(F.sum("_demand"), F.lit(0)).alias("_day")))
     sums = (daily.groupBy("product_id")
             .agg(F.sum(F.col("_day").cast("decimal(38,0)")).alias("_s1"),
                  F.sum(F.col("_day").cast("decimal(38,0)") * F.col("_day").cast("decimal(38,0)")).alias("_s2")))
     n = F.col("_days").cast("decimal(38,0)")
     variance = F.try_divide((n * F.col("_s2") - F.col("_s1") * F.col("_s1")).cast("double"),
                             F.nullif((n * (n - 1)).cast("double"), F.lit(0.0)))
-    return (sums.crossJoin(span)
+    return (attach_row(sums, span)
             .select("product_id",
                     round_even(F.col("_s1").cast("double") / F.col("_days").cast("double"), 3)
                     .alias("avg_daily_demand"),
@@ -88,7 +138,7 @@ def demand_stats(orders: DataFrame) -> DataFrame:
 def describe(df: DataFrame, columns: list[str], places: int = 2) -> DataFrame:
     """count, mean, std, min, exact quartiles and max of each column (rN, ties to even).
 
-    One aggregate pass; the eight statistics are then stacked into rows.
+    One aggregate pass; its single row is then unpacked into eight rows.
     """
     aggs = []
     for c in columns:
@@ -107,11 +157,8 @@ def describe(df: DataFrame, columns: list[str], places: int = 2) -> DataFrame:
             v = F.col(f"{c}{suffix}")
             v = v[idx] if idx is not None else v
             cols.append(round_even(v, places).alias(c))
-        rows.append(one.select(*cols))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        rows.append(F.struct(*cols))
+    return one.select(F.inline(F.array(*rows)))
 
 
 def demand_stats_summary(stats: DataFrame) -> DataFrame:
@@ -140,19 +187,20 @@ def latest_inventory(orders: DataFrame) -> DataFrame:
     return latest_readings(orders, ["warehouse_id", "product_id"])
 
 
-def reorder_policy(stats: DataFrame, orders: DataFrame, products: DataFrame, suppliers: DataFrame,
+def reorder_policy(stats: DataFrame, latest: DataFrame, products: DataFrame, suppliers: DataFrame,
                    years: float = YEARS_OF_HISTORY, order_cost: float = ORDER_COST,
                    holding_rate: float = HOLDING_RATE, z: float = SERVICE_Z) -> DataFrame:
     """EOQ, safety stock, reorder point, yearly costs and the reorder flag.
 
-    The flag compares the latest reading of the product in any warehouse with
-    a reorder point built on network-wide demand.
+    ``latest`` holds the latest reading per product in any warehouse
+    (``latest_readings(orders, ["product_id"])`` or ``latest_from_base``).  The
+    flag compares that one reading with a reorder point built on network-wide
+    demand.
     """
     lead = products.select("product_id", "supplier_id", "base_procurement_cost").join(
         suppliers.select("supplier_id", F.col("avg_lead_time_days").alias("lead_time_days")),
         "supplier_id", "left")
-    current = latest_readings(orders, ["product_id"]).select(
-        "product_id", F.col("inventory_level").alias("current_inventory"))
+    current = latest.select("product_id", F.col("inventory_level").alias("current_inventory"))
     L = F.col("lead_time_days").cast("double")
     base = (stats.join(lead, "product_id")
             .withColumn("annual_demand", round_even(F.col("total_demand") / F.lit(years), 1))
@@ -183,9 +231,12 @@ def reorder_summary(policy: DataFrame) -> DataFrame:
                round_even(F.col("reorder_needed") / F.col("products").cast("double"), 3)).alias("reorder_share"))
 
 
-def network_reorder_flags(policy: DataFrame, orders: DataFrame) -> DataFrame:
-    """Compare stock summed over warehouses with the network reorder point."""
-    units = (latest_inventory(orders).groupBy("product_id")
+def network_reorder_flags(policy: DataFrame, latest: DataFrame) -> DataFrame:
+    """Compare stock summed over warehouses with the network reorder point.
+
+    ``latest`` holds the latest reading per (warehouse, product).
+    """
+    units = (latest.groupBy("product_id")
              .agg(exact_sum("inventory_level").alias("network_units")))
     return (policy.select("product_id", "reorder_point")
             .join(units, "product_id", "left")
@@ -207,12 +258,12 @@ def inventory_plan(abc: DataFrame, stats: DataFrame, policy: DataFrame) -> DataF
 def abc_policy_profile(abc: DataFrame, policy: DataFrame) -> DataFrame:
     """Products, revenue, revenue share and mean EOQ per ABC class."""
     total = abc.agg(F.sum("revenue").cast("double").alias("_total"))
-    return (abc.join(policy.select("product_id", "eoq"), "product_id", "left")
-            .groupBy("abc_class")
-            .agg(F.count(F.lit(1)).alias("products"),
-                 F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
-                 F.avg("eoq").alias("avg_eoq"))
-            .crossJoin(total)
+    per_class = (abc.join(policy.select("product_id", "eoq"), "product_id", "left")
+                 .groupBy("abc_class")
+                 .agg(F.count(F.lit(1)).alias("products"),
+                      F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
+                      F.avg("eoq").alias("avg_eoq")))
+    return (attach_row(per_class, total)
             .select("abc_class", "products", "revenue",
                     F.try_divide(F.col("revenue").cast("double"), F.nullif(F.col("_total"), F.lit(0.0)))
                     .alias("revenue_share"),
@@ -225,7 +276,7 @@ def demand_variability(stats: DataFrame) -> DataFrame:
                       F.try_divide(F.col("std_daily_demand"), F.nullif(F.col("avg_daily_demand"), F.lit(0.0)))
                       .alias("cv"))
     mean_cv = cv.agg(F.avg("cv").alias("mean_cv"))
-    return cv.crossJoin(mean_cv)
+    return attach_row(cv, mean_cv)
 
 
 def flat_policy_gap(products: DataFrame, suppliers: DataFrame, policy: DataFrame,

@@ -27,8 +27,10 @@ from stockflow.functions.orders import (
     exact_sum,
 )
 from stockflow.functions.rounding import round_half_up
+from stockflow.functions.joins import attach_row
 from stockflow.operators.inventory import latest_inventory
 from stockflow.operators.ranking import running_sum
+from stockflow.session import materialize
 
 
 def _money(c: str):
@@ -207,13 +209,13 @@ def expensive_routes(orders: DataFrame, top: int = 10, min_share_divisor: float
     """Busy-enough (region, carrier, mode) routes with the highest mean valid shipping cost.
 
     A route must carry more shipments than all orders / ``min_share_divisor``;
-    that scalar is a one-row aggregate joined to the route table.
+    that scalar is a one-row aggregate attached to the route table.
     """
     threshold = orders.agg((F.count(F.lit(1)) / F.lit(min_share_divisor)).alias("_min"))
     agg = (orders.filter(is_valid()).groupBy("region", "carrier", "transportation_mode")
            .agg(F.count(F.lit(1)).alias("shipments"), exact_avg("distance_km").alias("_km"),
                 F.sum("shipping_cost").alias("_cost"), F.count("shipping_cost").alias("_n")))
-    return (agg.crossJoin(threshold).filter(F.col("shipments") > F.col("_min"))
+    return (attach_row(agg, threshold).filter(F.col("shipments") > F.col("_min"))
             .select("region", "carrier", "transportation_mode", "shipments",
                     round_half_up("_km", 0).alias("avg_distance_km"),
                     round_half_up(safe_div(F.col("_cost"), F.col("_n")), 0).alias("avg_shipping_cost"))
@@ -246,7 +248,7 @@ def carrier_cost_share(orders: DataFrame) -> DataFrame:
     """Valid shipping cost per carrier (r0) and its share of the total (r1 %)."""
     agg = orders.filter(is_valid()).groupBy("carrier").agg(F.sum("shipping_cost").alias("_cost"))
     total = agg.agg(F.sum("_cost").alias("_total"))
-    return (agg.crossJoin(total)
+    return (attach_row(agg, total)
             .select("carrier", round_half_up(_money("_cost"), 0).alias("total_shipping_cost"),
                     round_half_up(safe_div(F.lit(100.0) * _money("_cost"), _money("_total")), 1)
                     .alias("cost_share_pct")))
@@ -259,12 +261,12 @@ def revenue_pareto(orders: DataFrame, products: DataFrame, top: int = 20, bucket
     over distinct revenue values (weighted by how many products hold each),
     before the limit, and joined back.
     """
-    per_product = (orders.filter(is_valid()).groupBy("product_id").agg(F.sum("selling_price").alias("S"))
-                   .join(products.select("product_id", "product_name"), "product_id"))
+    per_product = materialize(orders.filter(is_valid()).groupBy("product_id").agg(F.sum("selling_price").alias("S"))
+                              .join(products.select("product_id", "product_name"), "product_id"))
     levels = per_product.groupBy("S").agg(F.sum("S").alias("_at_level"))
     cumulative = running_sum(levels, "S", "_at_level", buckets=buckets, sum_name="_through")
     total = levels.agg(F.sum("_at_level").alias("_total"))
-    return (per_product.join(cumulative.select("S", "_through"), "S").crossJoin(total)
+    return (attach_row(per_product.join(cumulative.select("S", "_through"), "S"), total)
             .select("product_id", "product_name", round_half_up(_money("S"), 0).alias("revenue"),
                     round_half_up(safe_div(F.lit(100.0) * _money("_through"), _money("_total")), 1)
                     .alias("cumulative_pct"), "S")

@@ -8,6 +8,7 @@ a materialised current-orders table, so all outputs share one dedupe.
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,17 @@ def late_arrival_report(src: Inputs) -> DataFrame:
 
 # ---------------------------------------------------------------- inventory
 
+_STOCK_LOCK = threading.Lock()
+
+
+def _stock(src: Inputs) -> DataFrame:
+    """The per (product, warehouse, day) stock base, built once per set of inputs."""
+    with _STOCK_LOCK:
+        if "stock_base" not in src.cache:
+            src.cache["stock_base"] = inventory.stock_base(src.orders)
+        return src.cache["stock_base"]
+
+
 def abc_classification(src: Inputs) -> DataFrame:
     return inventory.abc_classification(src.orders, src.products)
 
@@ -80,7 +92,7 @@ def abc_summary(src: Inputs) -> DataFrame:
 
 
 def demand_stats(src: Inputs) -> DataFrame:
-    return inventory.demand_stats(src.orders)
+    return inventory.demand_stats_from_base(_stock(src))
 
 
 def demand_stats_summary(src: Inputs) -> DataFrame:
@@ -92,10 +104,8 @@ def latest_inventory(src: Inputs) -> DataFrame:
 
 
 def reorder_policy(src: Inputs) -> DataFrame:
-    orders = src.orders
-    return inventory.reorder_policy(inventory.demand_stats(orders), orders,
-                                    src.products,
-                                    src.suppliers)
+    return inventory.reorder_policy(demand_stats(src), inventory.latest_from_base(_stock(src), ["product_id"]),
+                                    src.products, src.suppliers)
 
 
 def reorder_summary(src: Inputs) -> DataFrame:
@@ -103,25 +113,22 @@ def reorder_summary(src: Inputs) -> DataFrame:
 
 
 def network_reorder_flags(src: Inputs) -> DataFrame:
-    return inventory.network_reorder_flags(reorder_policy(src), src.orders)
+    return inventory.network_reorder_flags(reorder_policy(src),
+                                           inventory.latest_from_base(_stock(src), ["warehouse_id", "product_id"]))
 
 
 def flat_policy_gap(src: Inputs) -> DataFrame:
-    return inventory.flat_policy_gap(src.products,
-                                     src.suppliers,
-                                     reorder_policy(src))
+    return inventory.flat_policy_gap(src.products, src.suppliers, reorder_policy(src))
 
 
 def inventory_plan(src: Inputs) -> DataFrame:
-    orders = src.orders
-    products = src.products
-    stats = inventory.demand_stats(orders)
-    policy = inventory.reorder_policy(stats, orders, products, src.suppliers)
-    return inventory.inventory_plan(inventory.abc_classification(orders, products), stats, policy)
+    abc = inventory.abc_from_revenue(inventory.valid_revenue_from_base(_stock(src)), src.products)
+    return inventory.inventory_plan(abc, demand_stats(src), reorder_policy(src))
 
 
 def abc_policy_profile(src: Inputs) -> DataFrame:
-    return inventory.abc_policy_profile(abc_classification(src), reorder_policy(src))
+    abc = inventory.abc_from_revenue(inventory.valid_revenue_from_base(_stock(src)), src.products)
+    return inventory.abc_policy_profile(abc, reorder_policy(src))
 
 
 def demand_variability(src: Inputs) -> DataFrame:

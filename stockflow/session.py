@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs on a cluster: adaptive execution re-plans joins
 # and partition counts at run time, splits skewed join partitions, and keeps
@@ -53,3 +53,15 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the working folder for one run's output."""
     return f"{work_dir(spark)}/stockflow/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute an intermediate once and continue from the stored result.
+
+    For small aggregates that several later branches read: without this,
+    every branch re-plans (and re-runs) the whole upstream.  The result is a
+    reliable checkpoint in the shared checkpoint folder, so it also survives
+    the loss of an executor.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -142,7 +142,8 @@ def test_eoq_safety_stock_and_costs(spark):
                                      "product_id string, supplier_id string, base_procurement_cost decimal(18,2)")
     suppliers = spark.createDataFrame([("S", 4)], "supplier_id string, avg_lead_time_days int")
     no_orders = orders(spark, [{"product_id": "X"}])
-    r = inventory.reorder_policy(stats, no_orders, products, suppliers).collect()[0]
+    latest = inventory.latest_readings(no_orders, ["product_id"])
+    r = inventory.reorder_policy(stats, latest, products, suppliers).collect()[0]
     assert (r.annual_demand, r.holding_cost, r.eoq, r.orders_per_year) == (1000.0, 10.0, 316.0, 3.2)
     assert (r.ordering_cost, r.holding_cost_annual, r.total_inventory_cost) == (1600.0, 1580.0, 3180.0)
     assert (r.safety_stock, r.reorder_point) == (6.6, 46.6)
