@@ -486,16 +486,16 @@ def current_orders_table(src: Inputs) -> DataFrame:
 
 
 def upsert_fact_orders(src: Inputs, replay_first: bool = True) -> DataFrame:
-    """Merge the feed into a new persisted order table in half-year batches of ingested_at.
+    """Merge the feed into a new persisted order table in yearly batches of ingested_at.
 
     The first batch is merged again at the end to show that a replayed,
     out-of-order batch changes nothing.
     """
     path = fresh_dir(src.spark, "fact_orders")
-    half = F.concat(F.year("ingested_at"), F.lit("-"), F.when(F.month("ingested_at") <= 6, "1").otherwise("2"))
-    # One row per half-year present: a calendar-bounded list of batch labels.
-    labels = [r[0] for r in src.raw_orders.select(half.alias("h")).distinct().orderBy("h").collect()]
-    batches = [src.raw_orders.filter(half == F.lit(h)) for h in labels]
+    year = F.year("ingested_at")
+    # One row per arrival year present: a calendar-bounded list of batch labels.
+    labels = [r[0] for r in src.raw_orders.select(year.alias("y")).distinct().orderBy("y").collect()]
+    batches = [src.raw_orders.filter(year == F.lit(y)) for y in labels]
     for batch in batches + (batches[:1] if replay_first and batches else []):
         fact_table.merge_order_versions(src.spark, path, batch)
     return fact_table.read_current(src.spark, path)

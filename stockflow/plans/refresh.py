@@ -50,7 +50,7 @@ REFRESH_OUTPUTS = (
 
 
 def refresh(spark: SparkSession, raw: DataFrame, products: DataFrame, warehouses: DataFrame,
-            suppliers: DataFrame, customers: DataFrame, target: str, parallel_jobs: int = 4,
+            suppliers: DataFrame, customers: DataFrame, target: str, parallel_jobs: int = 8,
             output_names: tuple[str, ...] = REFRESH_OUTPUTS) -> DataFrame:
     """Run the whole refresh into ``target`` (a new folder); returns (table_name, path, rows)."""
     current_path = f"{target}/current_orders"
