@@ -444,3 +444,20 @@ SELECT abc_class, count(*) AS products, CAST(sum(revenue) AS DECIMAL(18,2)) AS r
   avg(eoq) AS avg_eoq
 FROM abc LEFT JOIN policy USING (product_id) GROUP BY abc_class
 """
+
+
+def _describe_sql(source: str, columns: list[str]) -> str:
+    stats = [("count", "count({c})"), ("mean", "avg({c})"), ("std", "stddev_samp({c})"), ("min", "min({c})"),
+             ("25%", "quantile_cont({c}, 0.25)"), ("50%", "quantile_cont({c}, 0.5)"),
+             ("75%", "quantile_cont({c}, 0.75)"), ("max", "max({c})")]
+    rows = []
+    for label, expr in stats:
+        values = ", ".join(
+            f"round_even(CAST({expr.format(c=f'CAST({c} AS DOUBLE)')} AS DOUBLE) * 100.0, 0) / 100.0 AS {c}"
+            for c in columns)
+        rows.append(f"SELECT '{label}' AS statistic, {values} FROM {source}")
+    return "\nUNION ALL ".join(rows)
+
+
+DEMAND_STATS_SUMMARY_SQL = (f"WITH stats AS ({DEMAND_STATS_SQL})\n"
+                            + _describe_sql("stats", ["avg_daily_demand", "std_daily_demand", "total_demand"]))

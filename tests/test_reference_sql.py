@@ -44,6 +44,9 @@ REFERENCE_SQL = {
     "table_profile": quality.TABLE_PROFILE_SQL,
     "orphan_keys": quality.ORPHAN_KEYS_SQL,
     "order_status_consistency": quality.ORDER_STATUS_CONSISTENCY_SQL,
+    "key_constraints": quality.KEY_CONSTRAINTS_SQL,
+    "impute_missing": quality.IMPUTE_MISSING_SQL,
+    "demand_stats_summary": inventory.DEMAND_STATS_SUMMARY_SQL,
     "outlier_fences": outliers.OUTLIER_FENCES_SQL,
     "outlier_summary": outliers.OUTLIER_SUMMARY_SQL,
     "abc_classification": inventory.ABC_CLASSIFICATION_SQL,
