@@ -125,9 +125,23 @@ def network_utilization(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
 
 
 def kpi_vs_target(orders: DataFrame, warehouses: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
-    """Fill rate, utilisation and on-time rate against their targets."""
+    """Fill rate, utilisation and on-time rate against their targets.
+
+    One aggregate at (warehouse, product) grain carries the partial sums of
+    all three measures, so the orders are read and deduplicated once.
+    """
     t = {**TARGETS, **(targets or {})}
-    m = attach_row(measures(orders, ["fill_rate", "on_time_rate"]), network_utilization(orders, warehouses))
+    fill = fill_rate()
+    pairs = orders.groupBy("warehouse_id", "product_id").agg(
+        F.sum(fill).alias("_fill_sum"), F.count(fill).alias("_fill_n"),
+        F.count_if(is_delivered() & ~is_late()).alias("_on_time"), F.count_if(is_delivered()).alias("_delivered"),
+        _latest_reading())
+    totals = pairs.agg(
+        F.try_divide(F.sum("_fill_sum"), F.nullif(F.sum("_fill_n"), F.lit(0)).cast("double")).alias("fill_rate"),
+        div0(F.sum("_on_time"), F.sum("_delivered")).alias("on_time_rate"),
+        exact_sum(F.col("_latest.inventory_level")).alias("_u"))
+    capacity = warehouses.agg(F.sum("capacity_units").alias("_c"))
+    m = attach_row(totals, capacity).withColumn("utilization", div0(F.col("_u"), F.col("_c")))
     rows = F.array(
         F.struct(F.lit("fill_rate").alias("measure"), F.col("fill_rate").alias("actual"),
                  F.lit(t["fill_rate"]).alias("target"), (F.col("fill_rate") >= t["fill_rate"]).alias("meets")),
@@ -161,12 +175,22 @@ def product_detail(orders: DataFrame, chosen: DataFrame) -> DataFrame:
                     F.coalesce("mape", F.lit(0.0)).alias("mape")))
 
 
+def _latest_reading() -> Column:
+    return F.max(F.when(F.col("inventory_level").isNotNull(),
+                        F.struct("order_date", "order_id", "inventory_level"))).alias("_latest")
+
+
 def hub_summary(orders: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """Every warehouse with its hub, region, capacity, orders and current stock units."""
-    counts = orders.groupBy("warehouse_id").agg(F.count(F.lit(1)).alias("_n"))
-    units = latest_inventory(orders).groupBy("warehouse_id").agg(exact_sum("inventory_level").alias("_u"))
+    """Every warehouse with its hub, region, capacity, orders and current stock units.
+
+    One aggregate at (warehouse, product) grain carries the order count and
+    the pair's latest reading; it is rolled up to warehouses.
+    """
+    pairs = orders.groupBy("warehouse_id", "product_id").agg(F.count(F.lit(1)).alias("_n"), _latest_reading())
+    per_warehouse = pairs.groupBy("warehouse_id").agg(
+        F.sum("_n").alias("_n"), exact_sum(F.col("_latest.inventory_level")).alias("_u"))
     return (warehouses.select("warehouse_id", "hub_city", "region", "capacity_units")
-            .join(counts, "warehouse_id", "left").join(units, "warehouse_id", "left")
+            .join(per_warehouse, "warehouse_id", "left")
             .select("warehouse_id", "hub_city", "region", "capacity_units",
                     F.coalesce("_n", F.lit(0)).cast("bigint").alias("orders"),
                     F.coalesce("_u", F.lit(0.0)).alias("current_units")))
