@@ -172,14 +172,55 @@ def test_growth_skips_missing_months_but_period_growth_does_not(spark):
 
 
 def test_ledger_replay_rule(spark):
-    rows = spark.createDataFrame(
-        [(f"O{i}", "P", "W", D(2024, 1, i + 1), bg, q, 5.0, 20.0, 10.0) for i, (bg, q) in
-         enumerate(((0.0, 4.0), (3.0, 5.0), (50.0, 2.0)))],
-        "order_id string, product_id string, warehouse_id string, order_date date, background double, "
-        "order_quantity double, reorder_point double, batch_size double, opening double")
-    got = [(r.stock_received, r.stock_issued, r.inventory_level)
-           for r in ledger.replay_stock(rows).orderBy("order_id").collect()]
-    assert got == [(0.0, 4.0, 6.0), (20.0, 5.0, 18.0), (20.0, 0.0, 0.0)]
+    # opening 10 = reorder point 5 + 0.25 of a batch of 20
+    for same_day in (False, True):
+        rows = spark.createDataFrame(
+            [(f"O{i}", "P", "W", D(2024, 1, 1 if same_day else i + 1), bg, q, 5.0, 20.0, 0.25) for i, (bg, q) in
+             enumerate(((0.0, 4.0), (3.0, 5.0), (50.0, 2.0)))],
+            "order_id string, product_id string, warehouse_id string, order_date date, background double, "
+            "order_quantity double, reorder_point double, batch_size double, opening_share double")
+        for hot_pair_rows in (0, 1_000_000):
+            got = [(r.stock_received, r.stock_issued, r.inventory_level)
+                   for r in ledger.replay_stock(rows, hot_pair_rows).orderBy("order_id").collect()]
+            assert got == [(0.0, 4.0, 6.0), (20.0, 5.0, 18.0), (20.0, 0.0, 0.0)]
+
+
+def test_split_replay_of_hot_pairs_matches_reference_sql(spark, small_dir):
+    from stockflow.operators.versions import current_orders
+    from stockflow.sources.tables import read_table
+
+    from .oracle import assert_same
+
+    orders = current_orders(read_table(spark, small_dir, "raw_orders"))
+    products, suppliers = read_table(spark, small_dir, "products"), read_table(spark, small_dir, "suppliers")
+    policy = (ledger.flat_policy(products, suppliers).filter(F.col("avg_lead_time_days").isNotNull())
+              .select("product_id", F.col("flat_reorder_point").alias("reorder_point"), "batch_size"))
+    rows = (orders.join(policy, "product_id")
+            .select("order_id", "product_id", "warehouse_id", "order_date",
+                    F.greatest(F.coalesce(F.col("demand"), F.lit(0)) - F.col("order_quantity"), F.lit(0))
+                    .cast("double").alias("background"),
+                    F.col("order_quantity").cast("double").alias("order_quantity"), "reorder_point", "batch_size",
+                    F.lit(0.75).alias("opening_share")))
+    # A threshold of 5 orders sends every busy pair through the day-split replay.
+    assert_same(ledger.replay_stock(rows, hot_pair_rows=5), ledger.STOCK_LEDGER_SQL, small_dir)
+
+
+def test_day_functions_equal_sequential_replay():
+    import random
+
+    rng = random.Random(11)
+    for _ in range(300):
+        rp, bs = rng.randint(-5, 40) * 7, rng.randint(1, 30) * 5
+        steps = [(rng.randint(0, 60), rng.randint(0, 25)) for _ in range(rng.randint(1, 12))]
+        pieces = [(ledger.OPEN_END, 1, 0)]
+        for bg, q in steps:
+            pieces = ledger.compose_order(pieces, bg, rp, bs, q)
+        starts, slopes, offsets = (list(x) for x in zip(*pieces))
+        for opening in [rng.randint(-200, 400) for _ in range(20)] + [rp, rp - 1, 0, -1]:
+            balance = opening
+            for bg, q in steps:
+                balance = ledger.apply_order(balance, bg, rp, bs, q)[2]
+            assert ledger.evaluate(starts, slopes, offsets, opening) == balance
 
 
 # Monthly demand totals from 2024-01 to 2025-12 published with the forecast.
