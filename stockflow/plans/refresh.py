@@ -2,9 +2,9 @@
 
 The current version of each order is computed once and written as the
 current-orders table; every later step reads that table, so the dedupe
-shuffle runs once per refresh instead of once per output.  Output tables are
-independent Spark jobs, so they are submitted from a few threads at once and
-share the cluster.
+shuffle runs once per refresh instead of once per output.  Cleaning with the
+star-schema load and every output table are independent Spark jobs, so they
+are submitted from a few threads at once and share the cluster.
 """
 
 from __future__ import annotations
@@ -58,9 +58,11 @@ def refresh(spark: SparkSession, raw: DataFrame, products: DataFrame, warehouses
     orders = spark.read.parquet(current_path).select(*RAW_COLUMNS)
     src = Inputs(spark, raw, orders, products, warehouses, suppliers, customers)
 
-    clean = write_clean_orders(spark, orders, f"{target}/clean_orders", already_current=True)
     paths = {"current_orders": current_path, "clean_orders": f"{target}/clean_orders"}
-    paths.update(load_star_schema(spark, clean, products, warehouses, suppliers, customers, f"{target}/star"))
+
+    def clean_and_load() -> dict[str, str]:
+        clean = write_clean_orders(spark, orders, f"{target}/clean_orders", already_current=True)
+        return load_star_schema(spark, clean, products, warehouses, suppliers, customers, f"{target}/star")
 
     def write_one(name: str) -> tuple[str, str]:
         path = f"{target}/outputs/{name}"
@@ -68,8 +70,10 @@ def refresh(spark: SparkSession, raw: DataFrame, products: DataFrame, warehouses
         return name, path
 
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        star_tables = pool.submit(clean_and_load)
         for name, path in pool.map(write_one, output_names):
             paths[name] = path
+        paths.update(star_tables.result())
 
     parts = [spark.read.parquet(p).agg(F.lit(n).alias("table_name"), F.lit(p).alias("path"),
                                        F.count(F.lit(1)).alias("rows")) for n, p in paths.items()]
