@@ -86,3 +86,26 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     plan = _physical(jobs.category_profit(spark, small_dir))
     assert "ReadSchema: struct<order_id:string" in plan or "ReadSchema" in plan
     assert "product_name" not in plan.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_inventory_plan_joins_class_statistics_and_policy(spark, small_dir):
+    plan = jobs.inventory_plan(spark, small_dir).toPandas()
+    abc = jobs.abc_classification(spark, small_dir).toPandas()
+    stats = jobs.demand_stats(spark, small_dir).toPandas().set_index("product_id")
+    assert sorted(plan["product_id"]) == sorted(abc["product_id"])
+    assert list(plan["revenue"]) == sorted(plan["revenue"], reverse=True)
+    for r in plan.itertuples():
+        if r.product_id in stats.index:
+            assert r.avg_daily_demand == stats.loc[r.product_id, "avg_daily_demand"]
+
+
+def test_full_refresh_writes_every_table(spark, small_dir):
+    from stockflow.plans.refresh import REFRESH_OUTPUTS
+
+    listing = {r.table_name: r.rows for r in jobs.end_to_end_refresh(spark, small_dir).collect()}
+    expected = set(REFRESH_OUTPUTS) | {"current_orders", "clean_orders", "fact_orders", "dim_products",
+                                       "dim_warehouses", "dim_suppliers", "dim_customers"}
+    assert set(listing) == expected
+    raw = read_table(spark, small_dir, "raw_orders")
+    assert listing["current_orders"] == raw.select("order_id").distinct().count()
+    assert listing["fact_orders"] <= listing["current_orders"]
