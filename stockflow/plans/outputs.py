@@ -29,7 +29,7 @@ from stockflow.operators import (
     versions,
 )
 from stockflow.plans import clean, fact_table, star
-from stockflow.session import fresh_dir
+from stockflow.session import fresh_dir, materialize
 from stockflow.sources import calendar
 from stockflow.sources.files import with_order_year, write_parquet
 from stockflow.sources.tables import read_table
@@ -72,23 +72,33 @@ def late_arrival_report(src: Inputs) -> DataFrame:
 
 # ---------------------------------------------------------------- inventory
 
-_STOCK_LOCK = threading.Lock()
+_SHARED_LOCK = threading.RLock()
 
 
 def _stock(src: Inputs) -> DataFrame:
     """The per (product, warehouse, day) stock base, built once per set of inputs."""
-    with _STOCK_LOCK:
+    with _SHARED_LOCK:
         if "stock_base" not in src.cache:
             src.cache["stock_base"] = inventory.stock_base(src.orders)
         return src.cache["stock_base"]
 
 
+def _classes(src: Inputs) -> DataFrame:
+    """ABC classes from the stock base, materialised once per set of inputs for
+    the outputs that build on them."""
+    with _SHARED_LOCK:
+        if "abc" not in src.cache:
+            src.cache["abc"] = materialize(
+                inventory.abc_from_revenue(inventory.valid_revenue_from_base(_stock(src)), src.products))
+        return src.cache["abc"]
+
+
 def abc_classification(src: Inputs) -> DataFrame:
     return inventory.abc_classification(src.orders, src.products)
 
 
 def abc_summary(src: Inputs) -> DataFrame:
-    return inventory.abc_summary(abc_classification(src))
+    return inventory.abc_summary(_classes(src))
 
 
 def demand_stats(src: Inputs) -> DataFrame:
@@ -122,13 +132,11 @@ def flat_policy_gap(src: Inputs) -> DataFrame:
 
 
 def inventory_plan(src: Inputs) -> DataFrame:
-    abc = inventory.abc_from_revenue(inventory.valid_revenue_from_base(_stock(src)), src.products)
-    return inventory.inventory_plan(abc, demand_stats(src), reorder_policy(src))
+    return inventory.inventory_plan(_classes(src), demand_stats(src), reorder_policy(src))
 
 
 def abc_policy_profile(src: Inputs) -> DataFrame:
-    abc = inventory.abc_from_revenue(inventory.valid_revenue_from_base(_stock(src)), src.products)
-    return inventory.abc_policy_profile(abc, reorder_policy(src))
+    return inventory.abc_policy_profile(_classes(src), reorder_policy(src))
 
 
 def demand_variability(src: Inputs) -> DataFrame:
@@ -398,9 +406,7 @@ def revenue_period_growth(src: Inputs) -> DataFrame:
 
 
 def revenue_breakdown(src: Inputs) -> DataFrame:
-    orders = src.orders
-    abc = inventory.abc_classification(orders, src.products)
-    return dashboards.revenue_breakdown(orders, abc)
+    return dashboards.revenue_breakdown(src.orders, _classes(src))
 
 
 def profit_bridge(src: Inputs) -> DataFrame:
