@@ -13,6 +13,8 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +45,7 @@ class WordEncoder:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         words = [t.split() for t in texts]
         if len(self.known) > self.limit:
-            self.known.clear()
+            self.known = dict(islice(self.known.items(), self.limit // 2))  # frequent words come early
         new = list({w for ws in words for w in ws if w not in self.known})
         encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
         self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
@@ -51,12 +53,18 @@ class WordEncoder:
         return [b"".join(map(look, ws)) for ws in words]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker, so that it knows the frequent words."""
+    return WordEncoder(path)
+
+
 def cut_pieces(docs: DataFrame, tokenizer: str, length: int = 2_048, end_id: int = 1) -> DataFrame:
     """One row per piece: where it starts in its document, its length and its ids' checksum."""
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = worker_encoder(tokenizer)
         for batch in batches:
             ids, texts, out = batch.column("doc_id").to_pylist(), batch.column("text"), []
             for at in range(0, len(texts), 256):

@@ -13,6 +13,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -52,7 +54,7 @@ class TokenCounter:
                 first, *rest = text.split(" ")
                 parts.append([first, *[" " + x for x in rest]])
         if len(self.known) > self.limit:
-            self.known.clear()
+            self.known = dict(islice(self.known.items(), self.limit // 2))  # frequent pieces come early
         new = list({x for p in parts if p for x in p if x not in self.known})
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self.known.update(zip(new, map(len, encoded)))
@@ -99,6 +101,12 @@ class TokenCounter:
         return [*out, (len(text), len(encoding.ids))]
 
 
+@lru_cache(maxsize=1)
+def worker_counter(path: str) -> TokenCounter:
+    """One counter for all tasks of a Python worker, so that it knows the frequent pieces."""
+    return TokenCounter(path)
+
+
 def count_tokens(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text",
                  limit: int = 1_024) -> DataFrame:
     """Per document: UTF-8 bytes, tokens and whether these exceed ``limit``.
@@ -108,7 +116,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", tex
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(tokenizer)
+        counter = worker_counter(tokenizer)
         for batch in batches:
             texts, counts = batch.column("text"), []
             for at in range(0, len(texts), 256):
