@@ -9,7 +9,7 @@ from stockflow.llm.textblocks import WORD_PATTERN
 from stockflow.session import materialize
 
 #: Documents of one source are drawn in groups of about so many.
-DRAW_GROUP = 20_000
+DRAW_GROUP = 2_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5,
