@@ -25,13 +25,13 @@ from stockflow.llm.textblocks import text_bytes
 from stockflow.session import materialize
 
 #: Pieces of one length are ranked in groups of about so many.
-RANK_GROUP = 50_000
+RANK_GROUP = 5_000
 
 
 class WordEncoder:
     """Token ids of whole texts for a vocabulary that never joins words across white space."""
 
-    def __init__(self, path: str, remembered: int = 400_000):
+    def __init__(self, path: str, remembered: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
