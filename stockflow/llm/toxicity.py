@@ -126,10 +126,12 @@ class ToxicityScorer:
         words = text.lower().split()
         if len(self.seen) > self.limit:
             self.seen.clear()
-            self.hits.clear()
-        self._learn_words(set(words).difference(self.seen))
+            self.hits.clear()  # both, since a word is only looked up once
+        distinct = set(words)
+        if new := distinct.difference(self.seen):
+            self._learn_words(new)
         total = best = 0.0
-        if self.hits.keys() & set(words) if len(self.hits) < len(words) else any(w in self.hits for w in words):
+        if not self.hits.keys().isdisjoint(distinct):
             found = [(k, self.hits[w] * self._context(words, k)) for k, w in enumerate(words) if w in self.hits]
             first, passage = 0, 0.0
             for k, weight in found:
