@@ -172,7 +172,7 @@ def product_detail(orders: DataFrame, chosen: DataFrame) -> DataFrame:
                     "first_order_date", "last_order_date",
                     F.coalesce("delivered", F.lit(0)).cast("bigint").alias("delivered"),
                     div0(F.col("_on_time"), F.col("delivered")).alias("on_time_rate"),
-                    F.coalesce("mape", F.lit(0.0)).alias("mape")))
+                    F.when(F.col("orders").isNull(), F.lit(0.0)).otherwise(F.col("mape")).alias("mape")))
 
 
 def _latest_reading() -> Column:
@@ -372,7 +372,7 @@ a AS (SELECT product_id, count(*) AS n, sum(selling_price) AS r, min(order_date)
       FROM current_orders GROUP BY product_id)
 SELECT p.product_id, CAST(coalesce(n, 0) AS BIGINT) AS orders, CAST(coalesce(r, 0) AS DECIMAL(18,2)) AS revenue,
   f AS first_order_date, l AS last_order_date, CAST(coalesce(d, 0) AS BIGINT) AS delivered,
-  {_div0('ot', 'd')} AS on_time_rate, coalesce(mape, 0.0) AS mape
+  {_div0('ot', 'd')} AS on_time_rate, CASE WHEN n IS NULL THEN 0.0 ELSE mape END AS mape
 FROM (SELECT DISTINCT product_id FROM products) p LEFT JOIN a USING (product_id)
 """
 

@@ -131,7 +131,7 @@ def demand_stats_from_base(base: DataFrame) -> DataFrame:
             .select("product_id",
                     round_even(F.col("_s1").cast("double") / F.col("_days").cast("double"), 3)
                     .alias("avg_daily_demand"),
-                    round_even(F.sqrt(F.greatest(variance, F.lit(0.0))), 3).alias("std_daily_demand"),
+                    round_even(F.sqrt(variance), 3).alias("std_daily_demand"),
                     F.col("_s1").cast("bigint").alias("total_demand")))
 
 

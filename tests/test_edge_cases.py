@@ -291,3 +291,12 @@ def test_exact_quantiles_both_paths_match_numpy(spark, limit):
     for name, values in (("hot", hot), ("cold", cold)):
         assert got[name][0] == pytest.approx(np.quantile(values, 0.25))
         assert got[name][1] == pytest.approx(np.quantile(values, 0.75))
+
+
+def test_demand_deviation_of_a_single_day_is_null(spark):
+    from stockflow.operators.inventory import demand_stats_from_base
+
+    rows = [("P1", dt.date(2024, 1, 5), 4), ("P2", dt.date(2024, 1, 5), None)]
+    base = spark.createDataFrame(rows, "product_id string, order_date date, _demand bigint")
+    got = {r.product_id: (r.avg_daily_demand, r.std_daily_demand) for r in demand_stats_from_base(base).collect()}
+    assert got == {"P1": (4.0, None), "P2": (0.0, None)}
