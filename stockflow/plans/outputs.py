@@ -514,10 +514,14 @@ def clean_orders(src: Inputs) -> DataFrame:
 
 
 def load_star_schema(src: Inputs) -> DataFrame:
-    """Clean, load the five star tables into a new folder, register the views; list the tables."""
+    """Clean, load the five star tables into a new folder, register the views; list the tables.
+
+    The fact holds every current order; ``failed_rules`` names the quality rules it broke.
+    """
     target = fresh_dir(src.spark, "star")
-    cleaned = clean.write_clean_orders(src.spark, src.orders, f"{target}/clean_orders", already_current=True)
-    paths = star.load_star_schema(src.spark, cleaned, src.products, src.warehouses, src.suppliers,
+    clean.write_clean_orders(src.spark, src.orders, f"{target}/clean_orders", already_current=True)
+    orders = clean.every_order(src.spark, f"{target}/clean_orders")
+    paths = star.load_star_schema(src.spark, orders, src.products, src.warehouses, src.suppliers,
                                   src.customers, f"{target}/tables")
     return star.star_summary(src.spark, paths)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stockflow.operators.versions import RAW_COLUMNS, current_orders
 from stockflow.plans import outputs
-from stockflow.plans.clean import write_clean_orders
+from stockflow.plans.clean import every_order, write_clean_orders
 from stockflow.plans.outputs import Inputs
 from stockflow.plans.star import load_star_schema
 from stockflow.sources.files import with_order_year, write_parquet
@@ -61,8 +61,9 @@ def refresh(spark: SparkSession, raw: DataFrame, products: DataFrame, warehouses
     paths = {"current_orders": current_path, "clean_orders": f"{target}/clean_orders"}
 
     def clean_and_load() -> dict[str, str]:
-        clean = write_clean_orders(spark, orders, f"{target}/clean_orders", already_current=True)
-        return load_star_schema(spark, clean, products, warehouses, suppliers, customers, f"{target}/star")
+        write_clean_orders(spark, orders, f"{target}/clean_orders", already_current=True)
+        cleaned = every_order(spark, f"{target}/clean_orders")
+        return load_star_schema(spark, cleaned, products, warehouses, suppliers, customers, f"{target}/star")
 
     def write_one(name: str) -> tuple[str, str]:
         path = f"{target}/outputs/{name}"

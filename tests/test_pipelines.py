@@ -46,6 +46,17 @@ def test_star_schema_registers_tables_and_views(spark, small_dir):
     assert spark.sql("SELECT count(*) FROM dim_products").collect()[0][0] == src.products.count()
 
 
+def test_fact_holds_every_current_order(spark, small_dir):
+    tables = {r.table_name: r for r in jobs.load_star_schema(spark, small_dir).collect()}
+    orders = current_orders(read_table(spark, small_dir, "raw_orders"))
+    assert tables["fact_orders"].rows == orders.count()
+    fact = spark.read.parquet(tables["fact_orders"].path)
+    unshipped = orders.filter("ship_date is null").select("order_id")
+    filled = fact.join(unshipped, "order_id")
+    assert filled.filter("array_contains(failed_rules, 'ship_not_before_order') or ship_date is null").count() == 0
+    assert fact.filter("size(failed_rules) > 0").count() > 0
+
+
 def test_approximate_fences_stay_within_rank_error(spark, small_dir):
     exact = {(r.category, r.measure): r for r in jobs.outlier_fences(spark, small_dir).collect()}
     approx = jobs.approx_outlier_fences(spark, small_dir).collect()
