@@ -2,8 +2,9 @@
 
 Each function takes ``(spark, source_dir)``, where ``source_dir`` holds
 ``raw_orders``, ``products``, ``warehouses``, ``suppliers`` and ``customers``
-as Parquet, and returns a lazy DataFrame with the query's columns.  Every
-query starts from the current version of each order.
+as Parquet, and returns a DataFrame with the query's columns.  Every query
+starts from the current version of each order.  Jobs that share intermediate
+results compute these when called.
 """
 
 from __future__ import annotations
@@ -99,10 +100,6 @@ def logistics_cost_tree(spark: SparkSession, source_dir: str) -> DataFrame:
     return outputs.logistics_cost_tree(Inputs.read(spark, source_dir))
 
 
-def _dims(spark: SparkSession, source_dir: str) -> DataFrame:
-    return outputs._dims(Inputs.read(spark, source_dir))
-
-
 def null_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return outputs.null_audit(Inputs.read(spark, source_dir))
 
