@@ -10,7 +10,6 @@ rank among the pieces of the same length.
 from __future__ import annotations
 
 import heapq
-import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.llm.textblocks import text_bytes
+from stockflow.llm.word_vocabulary import WordVocabulary
 from stockflow.session import materialize
 
 #: Pieces of one length are ranked in groups of about so many.
@@ -32,13 +32,7 @@ class WordEncoder:
     """Token ids of whole texts for a vocabulary that never joins words across white space."""
 
     def __init__(self, path: str, remembered: int = 1_000_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.limit = remembered
+        self.vocabulary, self.limit = WordVocabulary(path), remembered
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
@@ -47,8 +41,9 @@ class WordEncoder:
         if len(self.known) > self.limit:
             self.known = dict(islice(self.known.items(), self.limit // 2))  # frequent words come early
         new = list({w for ws in words for w in ws if w not in self.known})
-        encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
+        ids, lengths = self.vocabulary.encode(new)
+        data, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(lengths)).tolist()
+        self.known.update((w, data[a:b]) for w, a, b in zip(new, [0, *ends], ends))
         look = self.known.__getitem__
         return [b"".join(map(look, ws)) for ws in words]
 
