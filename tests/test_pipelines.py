@@ -36,13 +36,16 @@ def test_strict_gate_stops_the_write(spark, small_dir):
 def test_star_schema_registers_tables_and_views(spark, small_dir):
     src = Inputs.read(spark, small_dir)
     target = tempfile.mkdtemp(prefix="star-")
-    cleaned = clean.write_clean_orders(spark, src.orders, f"{target}/clean", already_current=True)
+    # Made up for the test: some orders of every status have lost it.
+    orders = src.orders.withColumn("order_status", F.when(F.crc32("order_id") % 10 > 0, F.col("order_status")))
+    cleaned = clean.write_clean_orders(spark, orders, f"{target}/clean", already_current=True)
     star.load_star_schema(spark, cleaned, src.products, src.warehouses, src.suppliers, src.customers,
                           f"{target}/tables")
     fact = spark.table("fact_orders")
     assert set(fact.select("is_delivered").distinct().toPandas()["is_delivered"]) <= {0, 1}
     assert spark.sql("SELECT count(*) FROM vw_valid_orders").collect()[0][0] == \
-        fact.filter("order_status <> 'Cancelled'").count()
+        fact.filter("order_status not in ('Cancelled', 'Unknown')").count()
+    assert fact.filter("order_status = 'Unknown'").count() > 0
     assert spark.sql("SELECT count(*) FROM dim_products").collect()[0][0] == src.products.count()
 
 
