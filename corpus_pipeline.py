@@ -26,12 +26,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group; word shingles of five, 0.8 or more."""
-    groups = similar_groups(docs, size=5, percent=80)
-    first = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct())
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), docs["doc_id"].alias("_id"))
-    return (rows.join(first, F.col("_id").eqNullSafe(F.col("_kept")), "left_semi")
-            .dropDuplicates(["_id"]).select("row.*"))
+    """Keep the document with the smallest id of each group; word shingles of five, 0.8 or more.
+
+    Documents are told apart by id and text together, so missing and repeated ids link
+    nothing.  A null id counts as larger than any other.
+    """
+    key = F.xxhash64(docs["doc_id"], F.coalesce(docs["text"], F.lit(""))).alias("_key")
+    groups = (similar_groups(docs.select(key.alias("doc_id"), "text"), size=5, percent=80)
+              .select(F.col("doc_id").alias("_key"), "component_id").distinct())
+    ids = docs.select(key, docs["doc_id"].alias("_id")).distinct()
+    first = (groups.join(ids, "_key").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_key")).alias("_first")).select("_first._key"))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), key)
+    return rows.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -155,6 +155,13 @@ def test_quality_verdicts_follow_the_labels(spark, mid_dir, nothing):
     assert judge_quality(nothing, labels).count() == 0
 
 
+def test_near_duplicates_are_linked_by_text_alone(spark, small_dir):
+    one, two, three, four = (" ".join(f"{name}{k}" for k in range(40)) for name in ("ka", "lo", "mi", "tu"))
+    rows = [(5, one), (9, two), (None, one), (None, two), (None, three), (None, three + " end"), (7, four), (7, three + " x"), (12, four)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), small_dir)
+    assert Counter(map(tuple, kept.collect())) == Counter([(5, one), (9, two), (7, three + " x"), (7, four)])
+
+
 def test_pipeline_stages(spark, small_dir, corpus, nothing):
     for docs in (corpus, nothing):
         for _, stage in corpus_pipeline.STAGES[:-1]:
