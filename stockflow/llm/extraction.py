@@ -1,8 +1,9 @@
 """Main text of web pages by two passes of rules over their blocks.
 
-The first pass decides blocks by where they stand, by their share of link text, and
-by length and stop-word density.  The second pass gives each undecided block (mostly
-short ones) the label of its nearest decided neighbours.
+The first pass decides blocks by their share of link text, length and stop-word density,
+whether or not they are in an article element.  The second pass gives each undecided
+block (mostly short ones) the label of its nearest decided neighbour, in the same article
+if there is one.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,12 +31,16 @@ _TOKEN = re.compile(
     r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
 #: Elements within a line of text; any other tag ends a block.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark
-meter nobr output q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
+meter nobr output q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split()) | {*SKIPPED.split("|")}
 #: Elements that are followed until their end tag.
 CONTAINERS = frozenset("""html body head article main section div nav header footer aside form menu dialog ul ol dl
-table figure details address fieldset button""".split())
+table figure details address fieldset button blockquote p li dt dd tr td th""".split())
+#: Elements whose end tag may be missing, with those that their start ends.
+ENDED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
+LISTS = frozenset("ul ol dl menu table".split())
 #: Elements that never hold main text.
-BOILERPLATE = frozenset("head nav footer aside form menu dialog button fieldset".split())
+BOILERPLATE = frozenset("head nav footer aside menu dialog button".split())
+#: Words in class names and ids that speak against main text.
 _HINT = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|side|foot\w*|"
     r"header|masthead|cookies?|consent|gdpr|notice|popup|modal|overlay|newsletter|subscri\w*|signup|comments?|disqus|"
@@ -45,14 +51,35 @@ _OUTSIDE = re.compile(
     r"""\brole\s*=\s*["']?(?:navigation|banner|contentinfo|complementary|search|form|dialog|alert)\b"""
     r"""|\baria-hidden\s*=\s*["']?true|(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
 
+_REPLIES = re.compile(r"comment|disqus|respond|replies", re.I)
+_EDGES = ".,;:!?\"'()[]#*$%&|<>«»„“”¿¡"
+
 LONG, SHORT = 120, 60
 MANY_LINKS, SOME_STOP_WORDS = 0.5, 0.2
 
 
-def split_blocks(page: str) -> list[tuple[str, float, int, bool]]:
-    """(text, share of link text, article number or 0, boilerplate by position) per block."""
-    found: list[tuple[str, float, int, bool]] = []
-    open_tags: list[tuple[str, int, bool]] = []  # name, article, boilerplate
+class Block(NamedTuple):
+    """A piece of text between tags that end lines."""
+
+    text: str
+    links: float  # share of link text
+    article: int  # number of the article or main element, or 0
+    outside: bool  # in an element that never holds main text
+    marked: int  # number of the innermost element with a telling name, or 0
+
+
+class Marked(NamedTuple):
+    """An element whose name speaks against main text."""
+
+    parent: int
+    replies: bool
+
+
+def split_blocks(page: str) -> tuple[list[Block], list[Marked]]:
+    """The blocks in page order and the marked elements (the first one stands for none)."""
+    found: list[Block] = []
+    marked = [Marked(0, False)]
+    open_tags: list[tuple[str, int, bool, int]] = [("", 0, False, 0)]  # name, then as in a block
     parts: list[str] = []
     links = articles = in_link = 0
 
@@ -60,8 +87,7 @@ def split_blocks(page: str) -> list[tuple[str, float, int, bool]]:
         nonlocal links
         text = " ".join("".join(parts).split())
         if text:
-            _, article, bad = open_tags[-1] if open_tags else ("", 0, False)
-            found.append((text, min(1.0, links / len(text)), article, bad))
+            found.append(Block(text, min(1.0, links / len(text)), *open_tags[-1][1:]))
         parts.clear()
         links = 0
 
@@ -88,70 +114,98 @@ def split_blocks(page: str) -> list[tuple[str, float, int, bool]]:
             continue
         close()
         in_link = 0
+        if token[2]:
+            if name in CONTAINERS:
+                for k in range(len(open_tags) - 1, 0, -1):
+                    if open_tags[k][0] == name:
+                        del open_tags[k:]
+                        break
+            continue
+        if open_tags[-1][0] == "p":
+            open_tags.pop()
         if name not in CONTAINERS:
             continue
-        if token[2]:
-            for k in range(len(open_tags) - 1, -1, -1):
-                if open_tags[k][0] == name:
+        if name in ENDED:
+            for k in range(len(open_tags) - 1, 0, -1):
+                if open_tags[k][0] in LISTS:
+                    break
+                if open_tags[k][0] in ENDED[name]:
                     del open_tags[k:]
                     break
-            continue
-        _, article, bad = open_tags[-1] if open_tags else ("", 0, False)
-        marks = token[4] or ""
+        _, article, outside, mark = open_tags[-1]
+        names = token[4] or ""
         if name in ("article", "main"):
             articles += 1
             article = articles
         elif name not in ("html", "body"):
-            bad = (bad or name in BOILERPLATE or name == "header" and not article
-                   or any(_HINT.search(m.strip("\"'")) for m in _NAMED.findall(marks)))
-        open_tags.append((name, article, bad or bool(_OUTSIDE.search(marks))))
+            outside = outside or name in BOILERPLATE or name == "header" and not article
+            own = [m for m in _NAMED.findall(names) if _HINT.search(m.strip("\"'"))] if names else []
+            if own or name in ("form", "fieldset"):
+                marked.append(Marked(mark, any(map(_REPLIES.search, own))))
+                mark = len(marked) - 1
+        open_tags.append((name, article, outside or bool(names and _OUTSIDE.search(names)), mark))
     if at < len(page):
         add(page[at:])
     close()
-    return found
+    return found, marked
+
+
+def _stop_words(text: str) -> float:
+    """Share of stop words."""
+    words = text.lower().split()
+    return sum(w.strip(_EDGES) in STOP_WORDS for w in words) / len(words)
 
 
 def main_text(page: str) -> str:
-    """The article's blocks in page order, joined by an empty line."""
-    blocks = split_blocks(page)
-    has_article = any(article and not bad for _, _, article, bad in blocks)
+    """The main text's blocks in page order, joined by an empty line."""
+    blocks, marked = split_blocks(page)
+    against = [None, *[True] * (len(marked) - 1)]
+    apart = [b.outside or bool(against[b.marked]) for b in blocks]
+    stops = [0.0 if a else _stop_words(b.text) for a, b in zip(apart, blocks)]
+    # Without any such block the language is unknown, and stop words tell nothing.
+    known = any(len(b.text) >= LONG and s >= SOME_STOP_WORDS and b.links <= MANY_LINKS for b, s in zip(blocks, stops))
     labels: list[bool | None] = []
-    for text, link_share, article, bad in blocks:
-        words = text.lower().split()
-        stops = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
-        if bad or has_article and not article or link_share > MANY_LINKS:
+    for b, bad, share in zip(blocks, apart, stops):
+        if bad or b.links > MANY_LINKS:
             labels.append(False)
-        elif len(text) >= LONG and stops >= SOME_STOP_WORDS:
+        elif len(b.text) >= LONG and (share >= SOME_STOP_WORDS or not known) and against[b.marked] is None:
             labels.append(True)
-        elif not article and len(text) >= SHORT and stops < SOME_STOP_WORDS / 2:
+        elif known and (share < SOME_STOP_WORDS / 4 and len(b.text) >= LONG if b.article else
+                        share < SOME_STOP_WORDS / 2 and len(b.text) >= SHORT):
             labels.append(False)
         else:
             labels.append(None)
+    elsewhere = any(good and not b.article for good, b in zip(labels, blocks))
+    before, after = _decided(blocks, labels, apart, 1), _decided(blocks, labels, apart, -1)
     kept = []
-    for k, (text, _, article, _) in enumerate(blocks):
-        if labels[k] is None:
-            # Inside an article only its own blocks count as neighbours, and without any it is text.
-            near = [(abs(j - k), not labels[j]) for j in (_decided(labels, blocks, k, -1), _decided(labels, blocks, k, 1))
-                    if j is not None]
-            good = not min(near)[1] if near else bool(article)
-        else:
-            good = bool(labels[k])
+    for k, b in enumerate(blocks):
+        good = labels[k]
+        if good is None:
+            near = [(abs(j - k), not labels[j]) for j in (before[k], after[k]) if j is not None]
+            if against[b.marked] is not None:  # doubtful text has to be surrounded by main text
+                good = len(near) == 2 and not any(bad for _, bad in near)
+            else:
+                good = not min(near)[1] if near else bool(b.article) and not elsewhere
         if good:
-            kept.append(text)
+            kept.append(b.text)
     return "\n\n".join(kept)
 
 
-def _decided(labels: list[bool | None], blocks: list[tuple[str, float, int, bool]], k: int, step: int) -> int | None:
-    """The nearest decided block on one side; for a block of an article, in the same article."""
-    article, j = blocks[k][2], k + step
-    while 0 <= j < len(blocks):
-        if article and (blocks[j][2] != article or blocks[j][3]):
-            if blocks[j][2] != article:
-                return None
-        elif labels[j] is not None and not (article and not labels[j]):
-            return j
-        j += step
-    return None
+def _decided(blocks: list[Block], labels: list[bool | None], apart: list[bool], step: int) -> list[int | None]:
+    """The last decided block before each one (after it, if ``step`` is -1).
+
+    For a block of an article it is in the same article, and not in an element set apart there.
+    """
+    out: list[int | None] = [None] * len(blocks)
+    last: dict[int, int] = {}
+    for k in range(len(blocks))[::step]:
+        article = blocks[k].article
+        out[k] = last.get(article if article else -1)
+        if labels[k] is not None:
+            last[-1] = k
+            if not apart[k]:
+                last[article] = k
+    return out
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",

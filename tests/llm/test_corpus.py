@@ -73,6 +73,20 @@ def test_blocks_without_article_inherit_from_neighbours():
         f"{long.strip()}\n\nSo.\n\n{long.strip()}"
 
 
+LONG = "This is a text that is long enough to be in the main part of the page, and it has the words that are in use. " * 2
+#: Made up for the test: an advert without function words.
+ADVERT = "Mega sale today: shoes, jackets, watches, bags, hats! Save 50% now! Order online, free shipping, limited stock, top brands only!"
+
+
+def test_text_decides_inside_articles_too():
+    text = LONG.strip()
+    assert main_text(f"<article><h1>Title</h1><p>{LONG}<p>{ADVERT}<p>Buy!<p>{ADVERT}<p>{LONG}<p class='share'>Tell others<p>End.</article>") == \
+        f"Title\n\n{text}\n\n{text}\n\nEnd."
+    cards = '<article><h3><a href="/x">Another story</a></h3><p>A short teaser.</p></article>' * 3
+    assert main_text(f"<body><div><p>{LONG}</p><p>{LONG}</p></div>{cards}</body>") == f"{text}\n\n{text}"
+    assert main_text("<article><p>Tiny.</p></article>") == "Tiny."
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (1, "u", ""), (None, None, "<p"), (2, "v", "<article>x<p>" + "<div>" * 3_000 + "y"), (3, "w", "a<b&#0;")]
     rows = extract_main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
