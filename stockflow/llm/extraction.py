@@ -3,7 +3,8 @@
 The first pass decides blocks by their share of link text, length and stop-word density,
 whether or not they are in an article element.  The second pass gives each undecided
 block (mostly short ones) the label of its nearest decided neighbour, in the same article
-if there is one.
+if there is one.  Telling class names count against a block, but not if the element that
+bears them holds most of the page's text.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ al como con del el es las lo los más no para por se su una y
 
 SKIPPED = "script|style|noscript|template|textarea|select|svg|iframe|object|canvas|math|audio|video"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    rf"<!--.*?(?:-->|\Z)|<({SKIPPED})(?=[\s/>])[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
 #: Elements within a line of text; any other tag ends a block.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark
@@ -40,9 +41,9 @@ ENDED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td
 LISTS = frozenset("ul ol dl menu table".split())
 #: Elements that never hold main text.
 BOILERPLATE = frozenset("head nav footer aside menu dialog button".split())
-#: Words in class names and ids that speak against main text.
+#: Words in class names and ids that speak against main text; "no-sidebar" or "has-sidebar" say nothing.
 _HINT = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|side|foot\w*|"
+    r"(?:^|\s|(?<!\bno)(?<!\bhas)(?<!\bwith)(?<!\bwithout)[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|sidebar\w*|side|foot\w*|"
     r"header|masthead|cookies?|consent|gdpr|notice|popup|modal|overlay|newsletter|subscri\w*|signup|comments?|disqus|"
     r"respond|replies|share|sharing|social|related|recommend\w*|widget|pagination|pager|login|search|toolbar|"
     r"copyright|disclaimer)(?:$|[\s_\d-])", re.I)
@@ -156,10 +157,36 @@ def _stop_words(text: str) -> float:
     return sum(w.strip(_EDGES) in STOP_WORDS for w in words) / len(words)
 
 
+def _against(blocks: list[Block], marked: list[Marked]) -> list[bool | None]:
+    """What each marked element says of its blocks: boilerplate (True), doubtful (False) or nothing (None)."""
+    size, linked = [0.0] * len(marked), [0.0] * len(marked)
+    first = [len(blocks)] * len(marked)
+    for k, b in enumerate(blocks):
+        if not b.outside:
+            size[b.marked] += len(b.text)
+            linked[b.marked] += len(b.text) * b.links
+            first[b.marked] = min(first[b.marked], k)
+    for k in range(len(marked) - 1, 0, -1):  # an element comes after those around it
+        up = marked[k].parent
+        size[up] += size[k]
+        linked[up] += linked[k]
+        first[up] = min(first[up], first[k])
+    text = [a - b for a, b in zip(size, linked)]
+    start = next((k for k, b in enumerate(blocks) if not b.outside and len(b.text) >= LONG and b.links <= MANY_LINKS), 0)
+    says: list[bool | None] = [None]
+    for k in range(1, len(marked)):
+        above = says[marked[k].parent]
+        if 2 * text[k] >= text[0] and size[k] >= LONG and not (marked[k].replies and start < first[k]):
+            says.append(above)  # the page's layout
+        else:
+            says.append(bool(above) or size[k] < LONG or linked[k] > MANY_LINKS * size[k])
+    return says
+
+
 def main_text(page: str) -> str:
     """The main text's blocks in page order, joined by an empty line."""
     blocks, marked = split_blocks(page)
-    against = [None, *[True] * (len(marked) - 1)]
+    against = _against(blocks, marked)
     apart = [b.outside or bool(against[b.marked]) for b in blocks]
     stops = [0.0 if a else _stop_words(b.text) for a, b in zip(apart, blocks)]
     # Without any such block the language is unknown, and stop words tell nothing.

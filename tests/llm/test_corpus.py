@@ -87,6 +87,16 @@ def test_text_decides_inside_articles_too():
     assert main_text("<article><p>Tiny.</p></article>") == "Tiny."
 
 
+@pytest.mark.parametrize("around", [
+    '<div class="layout no-sidebar">{}</div>', '<div class="has-sidebar">{}</div>', '<div class="social widget">{}</div>',
+    '<form id="page">{}</form>', '<svg class="icon"/>{}<svg><text>x</text></svg>', "<video-player></video-player>{}"])
+def test_layout_does_not_hide_the_article(around):
+    article = f"<article><p>{LONG}</p><p>So.</p></article>"
+    comments = f'<div id="comments"><p>{LONG * 5}</p></div>'
+    for page in (article, f"<div><p>{LONG}</p><p>So.</p></div>", article + comments):
+        assert main_text(f"<body><nav>Home</nav>{around.format(page)}<footer>Site</footer></body>") == f"{LONG.strip()}\n\nSo."
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (1, "u", ""), (None, None, "<p"), (2, "v", "<article>x<p>" + "<div>" * 3_000 + "y"), (3, "w", "a<b&#0;")]
     rows = extract_main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
