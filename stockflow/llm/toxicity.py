@@ -36,7 +36,7 @@ class Trie:
             for char in stem:
                 node = node.setdefault(char, {})
             node[""] = stem
-            if len(stem) >= 5:
+            if len(stem) >= 4:
                 # One edit leaves the first or the second half of a stem as it is.
                 self.heads.add(stem[:len(stem) // 2])
                 self.tails.add(stem[len(stem) // 2:])
@@ -53,7 +53,7 @@ class Trie:
         return found
 
     def near(self, word: str) -> str | None:
-        """A stem of five or more letters within one edit of the whole word."""
+        """A stem of four or more letters within one edit of the whole word."""
         if not any(word[:n] in self.heads or word[-n:] in self.tails for n in self.half_lengths):
             return None
         automaton = WithinOneEdit(word)
@@ -63,7 +63,7 @@ class Trie:
             node, states = walk.pop()
             for char, below in node.items():
                 if char == "":
-                    if len(below) >= 5 and automaton.accepts(states):
+                    if len(below) >= 4 and automaton.accepts(states):
                         best = min(best or below, below)
                 elif after := automaton.step(states, char):
                     walk.append((below, after))

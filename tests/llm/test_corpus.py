@@ -25,7 +25,9 @@ def test_automaton_finds_words_within_one_edit():
     assert trie.stem_of("idiotic") == "idiot"
     for word in ("idot", "idiots", "ldiot", "idxiot", "idiox", "diot", "xidiot"):
         assert trie.near(word) == "idiot", word
-    for word in ("idoit", "idi", "scun", "riot", ""):
+    for word in ("scun", "scm", "sxcum", "cum"):
+        assert trie.near(word) == "scum", word
+    for word in ("idoit", "idi", "sucm", "riot", ""):
         assert trie.near(word) is None, word
 
 
