@@ -12,8 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.extraction import extract_main_text
+from stockflow.llm.fewest_sequences import pack_tightly
 from stockflow.llm.jaccard_join import similar_groups
 from stockflow.llm.language_model import score_texts
+from stockflow.llm.manifest import prove_documents
 from stockflow.llm.mixing import mix_sources
 from stockflow.llm.nearest import nearest_neighbours
 from stockflow.llm.packing import pack_documents
@@ -22,6 +24,7 @@ from stockflow.llm.substring_dedup import remove_repeats
 from stockflow.llm.textblocks import WORD_PATTERN
 from stockflow.llm.token_counts import count_tokens
 from stockflow.llm.toxicity import fit_toxicity, score_toxicity
+from stockflow.llm.whitening import whiten
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -98,3 +101,21 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return judge_quality(read(spark, source_dir, "documents"), read(spark, source_dir, "labels")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "target_score")
+
+
+def fewest_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each piece of each document lies in as few sequences of 2,048 tokens as possible."""
+    return pack_tightly(read(spark, source_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def document_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merkle proofs of all documents; about a seventh are tampered with, to see that their proofs fail."""
+    return prove_documents(read(spark, source_dir, "documents"), fold(7) == 0)
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding along the leading components, scaled to unit variance; a row per component."""
+    return (whiten(read(spark, source_dir, "embeddings"))
+            .select("vec_id", F.posexplode("whitened").alias("at", "whitened"), "n", "deviation", "explained", "identity_error")
+            .select("vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "whitened",
+                    F.col("explained")[F.col("at")].alias("explained"), "identity_error"))
