@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.llm.textblocks import WORD_PATTERN
+from stockflow.llm.textblocks import WORD_PATTERN, whole_row
 from stockflow.session import materialize
 
-#: Documents of one source are drawn in groups of about so many.
-DRAW_GROUP = 2_000
+#: So many hash functions are tried for each source.
+DRAWS = 32
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5,
@@ -20,7 +20,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share
     ``share`` times the total size by them.  A target stops at ``most`` times its
     source's size; what is left over is divided among the others by weight.
     """
-    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_docs"))
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     # Positions in the global order: sorted ranges, counted one by one.
     ranges = materialize(totals.repartitionByRange(F.col("source").isNull(), F.col("source"))
                          .sortWithinPartitions(F.col("source").isNull(), F.col("source"))
@@ -44,7 +44,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share
         last = level
         if row["open"]:
             level = max(level, (total - (row["held"] or 0)) / row["open"])
-    return weighted.select("source", "source_size", "source_docs",
+    return weighted.select("source", "source_size",
                            F.least(F.col("_most"), F.col("weight") * F.lit(level)).alias("target"))
 
 
@@ -54,28 +54,31 @@ def mix_sources(docs: DataFrame, source_column: str = "source", text_column: str
     """Add to every row how often the mix takes it.
 
     Returns ``row`` (the columns ``keep`` of the input, all by default), ``size`` in words, ``source_size``, ``target``
-    and ``copies``.  The repetition rate is target / source size.  A document is taken
-    floor(rate) times, and once more with a probability equal to the fraction.  These
-    draws start from a hash and run through the documents of a source in order of size,
-    so they add up to the fraction for short and long documents alike.  Null texts have
-    size 0, null is a source of its own, and equal rows are drawn one by one.  Reruns agree.
+    and ``copies``.  The repetition rate is target / source size.  A document is taken floor(rate)
+    times, and once more if a hash of its id and text falls below the fraction.  Each source uses
+    the one of ``DRAWS`` hash functions that brings it closest to its target.  Null texts have
+    size 0, null is a source of its own, and equal rows are drawn alike.  Reruns agree.
     """
-    rows = docs.select(F.struct(*[docs[c] for c in keep or docs.columns]).alias("row"),
-                       F.col(source_column).alias("source"), F.col(id_column).alias("_id"),
-                       F.coalesce(F.regexp_count(F.col(text_column), F.lit(WORD_PATTERN)), F.lit(0))
-                       .cast("bigint").alias("size"))
-    targets = materialize(source_targets(rows.select("source", "size")))
-    known = targets.withColumnRenamed("source", "_source")
-    drawn = (rows.join(known, F.col("source").eqNullSafe(F.col("_source")))
-             .withColumn("_rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
-                         .otherwise(F.lit(0.0)))
-             .withColumn("_hash", F.xxhash64(F.lit(seed), F.col("_id")))
-             .withColumn("_group", F.pmod(F.col("_hash"), F.ceil(F.col("source_docs") / DRAW_GROUP))))
-    order = Window.partitionBy("source", "_group").orderBy("size", "_hash", "_id")
+    text = F.col(text_column)
+    rows = docs.select(whole_row(docs, keep), F.col(source_column).alias("source"),
+                       F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint").alias("size"),
+                       F.xxhash64(F.lit(seed), F.col(id_column), text).alias("_hash"))
+    sizes = materialize(rows.select("source", "size", "_hash"))
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    targets = materialize(source_targets(sizes).select(F.col("source").alias("_source"), "source_size", "target",
+                                                       rate.alias("_rate")))
     fraction = F.col("_rate") - F.floor("_rate")
-    start = F.pmod(F.xxhash64(F.lit(seed), "source", "_group"), F.lit(1_000_003)) / 1_000_003
-    rank = F.row_number().over(order)
-    return (drawn.withColumn("_rank", rank)
-            .withColumn("copies", (F.floor("_rate") + F.floor(F.col("_rank") * fraction + start)
-                                   - F.floor((F.col("_rank") - 1) * fraction + start)).cast("int"))
-            .select("row", "size", "source_size", "target", "copies"))
+
+    def drawn(draw: Column) -> Column:
+        return F.pmod(F.xxhash64(draw, "_hash"), F.lit(1 << 40)) / float(1 << 40) < fraction
+
+    same_source = F.col("source").eqNullSafe(F.col("_source"))
+    missing = F.first(fraction * F.col("source_size"))
+    tried = (sizes.join(targets, same_source).groupBy("_source")
+             .agg(F.array(*[F.struct(F.abs(F.coalesce(F.sum(F.when(drawn(F.lit(k)), F.col("size"))), F.lit(0)) - missing)
+                                     .alias("off"), F.lit(k).alias("draw")) for k in range(DRAWS)]).alias("_tried")))
+    best = materialize(tried.select(F.col("_source").alias("_of"), F.array_min("_tried")["draw"].alias("_draw"))
+                       .join(targets, F.col("_of").eqNullSafe(F.col("_source"))))
+    return (rows.join(best, same_source)
+            .select("row", "size", "source_size", "target",
+                    (F.floor("_rate") + drawn(F.col("_draw")).cast("int")).cast("int").alias("copies")))

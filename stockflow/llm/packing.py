@@ -31,7 +31,7 @@ RANK_GROUP = 5_000
 class WordEncoder:
     """Token ids of whole texts for a vocabulary that never joins words across white space."""
 
-    def __init__(self, path: str, remembered: int = 1_000_000):
+    def __init__(self, path: str, remembered: int = 250_000):
         self.vocabulary, self.limit = WordVocabulary(path), remembered
         self.known: dict[bytes, bytes] = {}
 

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Java pattern of a word, for the SQL functions that count or extract words.
@@ -35,6 +35,12 @@ def text_bytes(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
+def whole_row(docs: DataFrame, keep: list[str] | None = None) -> Column:
+    """The columns ``keep`` (all by default) as one struct ``row``, whatever their names."""
+    quoted = {c: "`" + c.replace("`", "``") + "`" for c in keep or docs.columns}
+    return F.struct(*[docs[q].alias(c) for c, q in quoted.items()]).alias("row")
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers so that any of them can serve as a hash."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.llm.textblocks import whole_row
+
 PASSAGE = 64  # words
 QUOTE_REACH, QUOTED = 12, 0.4  # words to either side; weight of a quoted hit
 _TRIM = re.compile(r"^[\W_]+|[\W_]+$")
@@ -251,15 +253,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     ``row`` holds the columns ``keep`` (all by default) of the input unchanged, whatever
     their names.  Null texts count as empty and get the score of a text without hits.
     """
-    packed = docs.select(F.struct(*[docs[c] for c in keep or docs.columns]).alias("row"),
-                         F.coalesce(F.col("text"), F.lit("")).alias("text"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = ToxicityScorer(model)
-        for batch in batches:
-            scores = pa.array([scorer.score(t.as_py()) for t in batch.column("text")], pa.float64())
-            yield pa.record_batch([batch.column("row"), scores], ["row", "toxicity"])
+        for texts in batches:
+            yield pa.array([scorer.score(t.as_py()) for t in texts], pa.float64())
 
-    kind = packed.schema["row"].dataType.simpleString()
-    return (packed.mapInArrow(run, f"row {kind}, toxicity double")
-            .withColumn("toxic", F.col("toxicity") >= threshold))
+    # Python gets the texts alone.  Spark may repeat a deterministic function for each use of its result.
+    score = toxicity.asNondeterministic()(F.coalesce(F.col("text"), F.lit("")))
+    return docs.select(whole_row(docs, keep), score.alias("toxicity")).withColumn("toxic", F.col("toxicity") >= threshold)
