@@ -15,6 +15,7 @@ from stockflow.llm.jobs import read, tokenizer_file
 from stockflow.llm.mixing import mix_sources
 from stockflow.llm.packing import pack_documents
 from stockflow.llm.substring_dedup import remove_repeats
+from stockflow.llm.textblocks import whole_row
 from stockflow.llm.toxicity import fit_toxicity, score_toxicity
 from stockflow.session import fresh_dir
 
@@ -37,7 +38,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
     ids = docs.select(key, docs["doc_id"].alias("_id")).distinct()
     first = (groups.join(ids, "_key").groupBy("component_id")
              .agg(F.min(F.struct(F.col("_id").isNull(), "_id", "_key")).alias("_first")).select("_first._key"))
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), key)
+    rows = docs.select(whole_row(docs), key)
     return rows.join(first, "_key", "left_semi").dropDuplicates(["_key"]).select("row.*")
 
 
