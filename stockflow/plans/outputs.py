@@ -8,8 +8,11 @@ a materialised current-orders table, so all outputs share one dedupe.
 
 from __future__ import annotations
 
+import hashlib
 import threading
-from dataclasses import dataclass, field
+import uuid
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +21,7 @@ from stockflow.operators import (
     dashboards,
     features,
     forecast,
+    freight,
     inventory,
     ledger,
     logistics,
@@ -26,12 +30,15 @@ from stockflow.operators import (
     quality,
     reports,
     rules,
+    smoothing,
+    stock,
     versions,
 )
 from stockflow.plans import clean, fact_table, star
-from stockflow.session import fresh_dir, materialize
+from stockflow.plans.loads import publish_load
+from stockflow.session import fresh_dir, lasting_dir, materialize
 from stockflow.sources import calendar
-from stockflow.sources.files import with_order_year, write_parquet
+from stockflow.sources.files import read_csv_table, with_order_year, write_csv, write_parquet
 from stockflow.sources.tables import read_table
 from stockflow.streaming import orders as orders_stream
 
@@ -143,6 +150,14 @@ def demand_variability(src: Inputs) -> DataFrame:
     return inventory.demand_variability(demand_stats(src))
 
 
+def warehouse_stock_history(src: Inputs) -> DataFrame:
+    return stock.warehouse_stock_history(_stock(src), src.warehouses)
+
+
+def stock_rebalancing_plan(src: Inputs) -> DataFrame:
+    return stock.stock_rebalancing_plan(src.orders, src.warehouses)
+
+
 # ---------------------------------------------------------------- logistics
 
 def delivery_performance(src: Inputs) -> DataFrame:
@@ -352,6 +367,10 @@ def actual_vs_forecast(src: Inputs) -> DataFrame:
     return forecast.actual_vs_forecast(src.orders)
 
 
+def daily_demand_forecast(src: Inputs) -> DataFrame:
+    return smoothing.daily_demand_forecast(src.orders)
+
+
 def peak_season_uplift(src: Inputs) -> DataFrame:
     return forecast.peak_season_uplift(src.orders)
 
@@ -478,6 +497,18 @@ def stock_ledger(src: Inputs) -> DataFrame:
                                src.suppliers)
 
 
+def stock_ledger_reconciliation(src: Inputs) -> DataFrame:
+    return stock.stock_ledger_reconciliation(src.orders, src.products, src.suppliers)
+
+
+def air_freight_savings(src: Inputs) -> DataFrame:
+    return freight.mode_switch_savings(src.orders, src.products, src.warehouses)
+
+
+def regional_freight_flows(src: Inputs) -> DataFrame:
+    return freight.regional_freight_flows(src.orders, src.warehouses, src.customers)
+
+
 def date_dimension(src: Inputs) -> DataFrame:
     return calendar.date_dimension(src.raw_orders)
 
@@ -514,37 +545,73 @@ def clean_orders(src: Inputs) -> DataFrame:
 
 
 def load_star_schema(src: Inputs) -> DataFrame:
-    """Clean, load the five star tables into a new folder, register the views; list the tables.
+    """Clean, load the five star tables as the current load, register the views; list the tables.
 
     The fact holds every current order; ``failed_rules`` names the quality rules it broke.
+    Later sessions find the load with ``star.open_current_load`` in the same place.
     """
-    target = fresh_dir(src.spark, "star")
+    location = lasting_dir(src.spark, "star")
+    target = f"{location}/{uuid.uuid4().hex}"
     clean.write_clean_orders(src.spark, src.orders, f"{target}/clean_orders", already_current=True)
     orders = clean.every_order(src.spark, f"{target}/clean_orders")
     paths = star.load_star_schema(src.spark, orders, src.products, src.warehouses, src.suppliers,
                                   src.customers, f"{target}/tables")
-    return star.star_summary(src.spark, paths)
+    publish_load(src.spark, location, paths)
+    return star.star_summary(src.spark, star.open_current_load(src.spark, location))
+
+
+def reconcile_star_load(src: Inputs) -> DataFrame:
+    """Load the star schema, open the stored load afresh and compare each table with its source."""
+    src = replace(src, orders=materialize(src.orders))
+    load_star_schema(src)
+    paths = star.open_current_load(src.spark, lasting_dir(src.spark, "star"))
+    sources = {"fact_orders": src.orders, **{f"dim_{name}": table for name, table in src.dimensions().items()}}
+    tables = [star.reconcile_table(name, table, src.spark.read.parquet(paths[name]), ("late_delivery_flag",))
+              for name, table in sources.items()]
+    return reduce(DataFrame.unionAll, tables)
+
+
+def csv_exchange(src: Inputs) -> DataFrame:
+    """Write the current orders and the dimensions as CSV and return the orders as read from their files.
+
+    Fails if a dimension does not come back as it was.
+    """
+    target = fresh_dir(src.spark, "csv")
+    for name, table in src.dimensions().items():
+        write_csv(table, f"{target}/{name}")
+        copy = read_csv_table(src.spark, f"{target}/{name}", name)
+        if not (table.exceptAll(copy).isEmpty() and copy.exceptAll(table).isEmpty()):
+            raise ValueError(f"{name} changed on its way through CSV")
+    write_csv(src.orders.drop("ingested_at"), f"{target}/orders")
+    return read_csv_table(src.spark, f"{target}/orders", "raw_orders", leave_out=("ingested_at",))
 
 
 # ---------------------------------------------------------------- streams
 
+def _stream_dir(src: Inputs, name: str, folder: str) -> str:
+    """Where a stream over ``folder`` keeps its table and progress, so that the next call carries on."""
+    return lasting_dir(src.spark, f"{name}/{hashlib.sha256(folder.rstrip('/').encode()).hexdigest()[:16]}")
+
+
 def stream_current_orders(src: Inputs, folder: str, file_pattern: str = "*.parquet") -> DataFrame:
-    """Run the current-orders stream over ``raw_path`` into a new table; return the table."""
-    base = fresh_dir(src.spark, "stream_current_orders")
+    """Take the files that arrived in ``folder`` since the last call into the current-orders table; return it."""
+    base = _stream_dir(src, "stream_current_orders", folder)
     stream = orders_stream.order_stream(src.spark, folder, file_pattern)
     orders_stream.run_current_orders(src.spark, stream, f"{base}/table", f"{base}/checkpoint")
     return orders_stream.current_orders_table(src.spark, f"{base}/table")
 
 
 def stream_inventory_snapshot(src: Inputs, folder: str, file_pattern: str = "*.parquet") -> DataFrame:
-    base = fresh_dir(src.spark, "stream_inventory_snapshot")
+    """Take the files that arrived since the last call into the table of latest stock readings; return it."""
+    base = _stream_dir(src, "stream_inventory_snapshot", folder)
     stream = orders_stream.order_stream(src.spark, folder, file_pattern)
     orders_stream.run_inventory_snapshot(src.spark, stream, f"{base}/table", f"{base}/checkpoint")
     return orders_stream.inventory_snapshot(src.spark, f"{base}/table")
 
 
 def stream_daily_revenue(src: Inputs, folder: str, file_pattern: str = "*.parquet") -> DataFrame:
-    base = fresh_dir(src.spark, "stream_daily_revenue")
+    """Take the files that arrived since the last call into the daily revenue, late versions apart; return it."""
+    base = _stream_dir(src, "stream_daily_revenue", folder)
     stream = orders_stream.order_stream(src.spark, folder, file_pattern)
     orders_stream.run_daily_revenue(src.spark, stream, f"{base}/accepted", f"{base}/late", f"{base}/checkpoint")
     return orders_stream.daily_revenue(src.spark, f"{base}/accepted", f"{base}/late")

@@ -46,6 +46,8 @@ REFRESH_OUTPUTS = (
     "revenue_breakdown", "profit_bridge", "kpi_vs_target", "product_detail", "hub_summary",
     "warehouse_status_mix", "on_time_heatmap", "warehouse_rank_by_quarter", "supplier_scorecard",
     "category_mix", "weekend_profile", "supplier_quality_drivers",
+    "warehouse_stock_history", "stock_rebalancing_plan", "stock_ledger_reconciliation", "daily_demand_forecast",
+    "air_freight_savings", "regional_freight_flows",
 )
 
 

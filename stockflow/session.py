@@ -58,6 +58,12 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/stockflow/{name}/{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """A folder that later sessions with the same ``spark.checkpoint.dir`` find again."""
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or work_dir(spark)
+    return f"{shared.rstrip('/')}/stockflow/{name}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute an intermediate once and continue from the stored result.
 

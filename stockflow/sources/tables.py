@@ -82,12 +82,23 @@ CUSTOMERS_SCHEMA = T.StructType([
     T.StructField("customer_city", T.StringType()),
 ])
 
+RECEIPTS_SCHEMA = T.StructType([
+    T.StructField("receipt_id", T.LongType()),
+    T.StructField("supplier_id", T.StringType()),
+    T.StructField("product_id", T.StringType()),
+    T.StructField("warehouse_id", T.StringType()),
+    T.StructField("ordered_date", T.DateType()),
+    T.StructField("received_date", T.DateType()),
+    T.StructField("units", T.LongType()),
+])
+
 TABLE_SCHEMAS = {
     "raw_orders": RAW_ORDERS_SCHEMA,
     "products": PRODUCTS_SCHEMA,
     "warehouses": WAREHOUSES_SCHEMA,
     "suppliers": SUPPLIERS_SCHEMA,
     "customers": CUSTOMERS_SCHEMA,
+    "receipts": RECEIPTS_SCHEMA,
 }
 
 
@@ -98,15 +109,16 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The five input tables of one feed, as lazy DataFrames."""
+    """The input tables of one feed, as lazy DataFrames."""
 
     raw_orders: DataFrame
     products: DataFrame
     warehouses: DataFrame
     suppliers: DataFrame
     customers: DataFrame
+    receipts: DataFrame
 
 
 def read_tables(spark: SparkSession, source_dir: str) -> Tables:
-    """Read all five input tables from a folder of Parquet files."""
+    """Read all input tables from a folder of Parquet files."""
     return Tables(**{name: read_table(spark, source_dir, name) for name in TABLE_SCHEMAS})

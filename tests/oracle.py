@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("raw_orders", "products", "warehouses", "suppliers", "customers")
+TABLES = ("raw_orders", "products", "warehouses", "suppliers", "customers", "receipts")
 
 
 def duckdb_result(sql: str, source_dir: str) -> pd.DataFrame:

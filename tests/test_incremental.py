@@ -9,8 +9,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from stockflow.operators.inventory import LATEST_INVENTORY_SQL
-from stockflow.operators.versions import CURRENT_ORDERS_SQL
-from stockflow.plans import fact_table
+from stockflow.operators.versions import CURRENT_ORDERS_SQL, current_orders
+from stockflow.plans import fact_table, jobs, outputs
+from stockflow.plans.loads import current_paths
+from stockflow.plans.outputs import Inputs
+from stockflow.session import fresh_dir, lasting_dir
 from stockflow.sources.tables import read_table
 from stockflow.streaming import orders as streaming
 
@@ -83,3 +86,28 @@ def test_daily_revenue_stream(spark, small_dir):
         streaming.run_daily_revenue(spark, stream, f"{base}/accepted", f"{base}/late", f"{base}/checkpoint")
     assert_same(streaming.daily_revenue(spark, f"{base}/accepted", f"{base}/late"),
                 streaming.STREAM_DAILY_REVENUE_SQL, small_dir)
+
+
+def test_stream_jobs_carry_on_where_they_stopped(spark, small_dir):
+    feed = spark.read.parquet(f"{small_dir}/raw_orders.parquet")
+    folder = fresh_dir(spark, "arrivals")
+    middle = feed.approxQuantile("order_quantity", [0.5], 0)[0]
+    for rows in (feed.where(feed.order_quantity <= middle), feed.where(feed.order_quantity > middle)):
+        rows.coalesce(1).write.mode("append").parquet(folder)
+        stored = spark.read.parquet(folder)
+        src = Inputs(spark, stored, current_orders(stored), *[stored] * 4)
+        for _ in range(2):  # the second call finds nothing new
+            found = outputs.stream_current_orders(src, folder)
+            assert {(r.order_id, r.ingested_at) for r in found.select("order_id", "ingested_at").collect()} == \
+                {(r.order_id, r.ingested_at) for r in src.orders.select("order_id", "ingested_at").collect()}
+
+
+def test_scorecards_and_forecasts_are_stored(spark, small_dir):
+    for name, stored in {"delivery_performance": ["delivery_performance"],
+                         "demand_forecast": ["demand_forecast", "forecast_accuracy", "monthly_trends", "regional_trends"]}.items():
+        returned = getattr(jobs, name)(spark, small_dir)
+        later = spark.newSession()
+        paths = current_paths(later, lasting_dir(later, f"results/{name}"))
+        assert sorted(paths) == stored
+        assert later.read.parquet(paths[name]).collect() == returned.collect()
+        assert all(later.read.parquet(path).count() for path in paths.values())

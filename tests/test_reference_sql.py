@@ -14,14 +14,17 @@ from stockflow.operators import (
     dashboards,
     features,
     forecast,
+    freight,
     inventory,
     ledger,
     logistics,
     measures,
     outliers,
     quality,
+    replenishment,
     reports,
     rules,
+    stock,
     versions,
 )
 from stockflow.plans import jobs
@@ -83,6 +86,12 @@ REFERENCE_SQL = {
     "demand_forecast_by_key": forecast.DEMAND_FORECAST_BY_KEY_SQL,
     "actual_vs_forecast": forecast.ACTUAL_VS_FORECAST_SQL,
     "peak_season_uplift": forecast.PEAK_SEASON_UPLIFT_SQL,
+    "warehouse_stock_history": stock.WAREHOUSE_STOCK_HISTORY_SQL,
+    "stock_rebalancing_plan": stock.STOCK_REBALANCING_PLAN_SQL,
+    "stock_ledger_reconciliation": stock.STOCK_LEDGER_RECONCILIATION_SQL,
+    "supplier_lead_time_actuals": replenishment.SUPPLIER_LEAD_TIME_ACTUALS_SQL,
+    "air_freight_savings": freight.AIR_FREIGHT_SAVINGS_SQL,
+    "regional_freight_flows": freight.REGIONAL_FREIGHT_FLOWS_SQL,
     "date_dimension": calendar.DATE_DIMENSION_SQL,
     "vw_valid_orders": reports.VW_VALID_ORDERS_SQL,
     "vw_order_financials": reports.VW_ORDER_FINANCIALS_SQL,
