@@ -40,9 +40,9 @@ TARGETS = {"fill_rate": 0.90, "utilization": 1.00, "on_time_rate": 0.923}
 
 def revenue_to_date(orders: DataFrame) -> DataFrame:
     """Daily revenue with month-to-date and year-to-date totals on a gap-free calendar."""
-    span = orders.agg(F.min("order_date").alias("_a"), F.max("order_date").alias("_b"))
+    daily = materialize(orders.groupBy(F.col("order_date").alias("date")).agg(F.sum("selling_price").alias("_r")))
+    span = daily.agg(F.min("date").alias("_a"), F.max("date").alias("_b"))
     days = span.select(F.explode(F.sequence("_a", "_b")).alias("date"))
-    daily = orders.groupBy(F.col("order_date").alias("date")).agg(F.sum("selling_price").alias("_r"))
     base = (days.join(daily, "date", "left")
             .select("date", F.coalesce("_r", F.lit(0)).cast("decimal(18,2)").alias("revenue")))
     mtd = Window.partitionBy(F.year("date"), F.month("date")).orderBy("date").rowsBetween(
@@ -54,8 +54,8 @@ def revenue_to_date(orders: DataFrame) -> DataFrame:
 
 def monthly_revenue(orders: DataFrame) -> DataFrame:
     """Revenue per month start over the spine, 0 for empty months."""
-    agg = orders.groupBy(F.trunc("order_date", "month").alias("month")).agg(F.sum("selling_price").alias("_r"))
-    return (month_spine(orders).join(agg, "month", "left")
+    agg = materialize(orders.groupBy(F.trunc("order_date", "month").alias("month")).agg(F.sum("selling_price").alias("_r")))
+    return (month_spine(agg.withColumnRenamed("month", "order_date")).join(agg, "month", "left")
             .select(F.col("month").alias("month_start"),
                     F.coalesce("_r", F.lit(0)).cast("decimal(18,2)").alias("revenue")))
 
@@ -79,9 +79,9 @@ def revenue_period_growth(orders: DataFrame) -> DataFrame:
 
 def kpi_by_month(orders: DataFrame) -> DataFrame:
     """Revenue, profit and late deliveries per month start, empty months as zero."""
-    agg = orders.groupBy(F.trunc("order_date", "month").alias("month")).agg(
-        F.sum("selling_price").alias("_r"), F.sum(profit()).alias("_p"), F.count_if(is_late()).alias("_l"))
-    return (month_spine(orders).join(agg, "month", "left")
+    agg = materialize(orders.groupBy(F.trunc("order_date", "month").alias("month")).agg(
+        F.sum("selling_price").alias("_r"), F.sum(profit()).alias("_p"), F.count_if(is_late()).alias("_l")))
+    return (month_spine(agg.withColumnRenamed("month", "order_date")).join(agg, "month", "left")
             .select(F.col("month").alias("month_start"),
                     F.coalesce("_r", F.lit(0)).cast("decimal(18,2)").alias("revenue"),
                     F.coalesce("_p", F.lit(0)).cast("decimal(18,2)").alias("profit"),
@@ -244,9 +244,9 @@ def supplier_scorecard(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 def category_mix(orders: DataFrame) -> DataFrame:
     """Each category's share of orders and profit, mean row margin and stockout rate."""
-    agg = orders.groupBy("category").agg(
+    agg = materialize(orders.groupBy("category").agg(
         F.count(F.lit(1)).alias("orders"), F.sum(profit()).alias("profit"),
-        F.avg(margin_pct(rounded=False)).alias("avg_margin_pct"), F.count_if(stockout()).alias("_so"))
+        F.avg(margin_pct(rounded=False)).alias("avg_margin_pct"), F.count_if(stockout()).alias("_so")))
     totals = agg.agg(F.sum("orders").alias("_rows"), F.sum("profit").alias("_profit"))
     return (attach_row(agg, totals)
             .select("category", "orders", (F.col("orders") / F.col("_rows").cast("double")).alias("order_share"),
@@ -258,9 +258,9 @@ def category_mix(orders: DataFrame) -> DataFrame:
 
 def weekend_profile(orders: DataFrame) -> DataFrame:
     """Orders, revenue and mean order value on weekends against weekdays."""
-    agg = orders.groupBy(F.dayofweek("order_date").isin(1, 7).alias("is_weekend_order")).agg(
+    agg = materialize(orders.groupBy(F.dayofweek("order_date").isin(1, 7).alias("is_weekend_order")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("selling_price").cast("decimal(18,2)").alias("revenue"),
-        F.sum("selling_price").alias("_s"), F.count("selling_price").alias("_n"))
+        F.sum("selling_price").alias("_s"), F.count("selling_price").alias("_n")))
     total = agg.agg(F.sum("orders").alias("_rows"))
     return (attach_row(agg, total)
             .select("is_weekend_order", "orders", "revenue",

@@ -211,10 +211,13 @@ def expensive_routes(orders: DataFrame, top: int = 10, min_share_divisor: float
     A route must carry more shipments than all orders / ``min_share_divisor``;
     that scalar is a one-row aggregate attached to the route table.
     """
-    threshold = orders.agg((F.count(F.lit(1)) / F.lit(min_share_divisor)).alias("_min"))
-    agg = (orders.filter(is_valid()).groupBy("region", "carrier", "transportation_mode")
-           .agg(F.count(F.lit(1)).alias("shipments"), exact_avg("distance_km").alias("_km"),
-                F.sum("shipping_cost").alias("_cost"), F.count("shipping_cost").alias("_n")))
+    valid = is_valid()
+    cost = F.when(valid, F.col("shipping_cost"))
+    agg = materialize(orders.groupBy("region", "carrier", "transportation_mode")
+                      .agg(F.count(F.lit(1)).alias("_rows"), F.count_if(valid).alias("shipments"),
+                           exact_avg(F.when(valid, F.col("distance_km"))).alias("_km"),
+                           F.sum(cost).alias("_cost"), F.count(cost).alias("_n")))
+    threshold = agg.agg((F.sum("_rows") / F.lit(min_share_divisor)).alias("_min"))
     return (attach_row(agg, threshold).filter(F.col("shipments") > F.col("_min"))
             .select("region", "carrier", "transportation_mode", "shipments",
                     round_half_up("_km", 0).alias("avg_distance_km"),

@@ -234,7 +234,7 @@ def approx_outlier_fences(src: Inputs) -> DataFrame:
 
 
 def outlier_summary(src: Inputs) -> DataFrame:
-    orders = src.orders
+    orders = materialize(src.orders.select("category", *outliers.OUTLIER_MEASURES))
     return outliers.outlier_summary(outliers.outlier_fences(orders), orders)
 
 
@@ -493,8 +493,9 @@ def status_as_of(src: Inputs) -> DataFrame:
 
 
 def stock_ledger(src: Inputs) -> DataFrame:
-    return ledger.stock_ledger(src.orders, src.products,
-                               src.suppliers)
+    # The size check and the replay both read the orders.
+    orders = materialize(src.orders.select("order_id", "product_id", "warehouse_id", "order_date", "demand", "order_quantity"))
+    return ledger.stock_ledger(orders, src.products, src.suppliers)
 
 
 def stock_ledger_reconciliation(src: Inputs) -> DataFrame:
