@@ -1,7 +1,7 @@
 """Main text of web pages by two passes of rules over their blocks.
 
-The first pass decides blocks by their share of link text, length and stop-word density,
-whether or not they are in an article element.  The second pass gives each undecided
+The first pass decides blocks by their share of link text, length and stop-word density.
+In an article element, few stop words only speak against a block that reads like an advert.  The second pass gives each undecided
 block (mostly short ones) the label of its nearest decided neighbour, in the same article
 if there is one.  Telling class names count against a block, but not if the element that
 bears them holds most of the page's text.
@@ -26,10 +26,19 @@ au avec dans de des du en est et la le les ne pas par pour que qui sur un une
 al como con del el es las lo los más no para por se su una y
 """.split())
 
+#: Words of adverts in the same languages.
+SALES_WORDS = frozenset("""
+brands buy deal deals discount free offer order sale save shipping shop stock
+angebot angebote bestellen gratis kaufen rabatt sparen versand
+achetez commandez livraison gratuite offre promo remise soldes
+ahorra compra descuento envío oferta ofertas pedido rebajas
+""".split())
+
 SKIPPED = "script|style|noscript|template|textarea|select|svg|iframe|object|canvas|math|audio|video"
+# Quotes enclose a value only after "=", and a tag that never ends takes the rest of the page, as in browsers.
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SKIPPED})(?=[\s/>])[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<({SKIPPED})(?=[\s/>])[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"""|<(/?)([a-zA-Z][\w:-]*+)((?:[^>=]|=\s*+(?:"[^"]*"|'[^']*')?)*+)(?:>|\Z)""", re.S | re.I)
 #: Elements within a line of text; any other tag ends a block.
 INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark
 meter nobr output q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split()) | {*SKIPPED.split("|")}
@@ -57,6 +66,7 @@ _EDGES = ".,;:!?\"'()[]#*$%&|<>«»„“”¿¡"
 
 LONG, SHORT = 120, 60
 MANY_LINKS, SOME_STOP_WORDS = 0.5, 0.2
+MANY_SALES_WORDS = 4  # different ones
 
 
 class Block(NamedTuple):
@@ -157,6 +167,10 @@ def _stop_words(text: str) -> float:
     return sum(w.strip(_EDGES) in STOP_WORDS for w in words) / len(words)
 
 
+def _advertises(text: str) -> bool:
+    return len(SALES_WORDS & {w.strip(_EDGES) for w in text.lower().split()}) >= MANY_SALES_WORDS
+
+
 def _against(blocks: list[Block], marked: list[Marked]) -> list[bool | None]:
     """What each marked element says of its blocks: boilerplate (True), doubtful (False) or nothing (None)."""
     size, linked = [0.0] * len(marked), [0.0] * len(marked)
@@ -195,10 +209,12 @@ def main_text(page: str) -> str:
     for b, bad, share in zip(blocks, apart, stops):
         if bad or b.links > MANY_LINKS:
             labels.append(False)
+        elif b.article and len(b.text) >= LONG and against[b.marked] is None:
+            # Lists of names and the like have few stop words too.
+            labels.append(share >= SOME_STOP_WORDS / 4 or not _advertises(b.text))
         elif len(b.text) >= LONG and (share >= SOME_STOP_WORDS or not known) and against[b.marked] is None:
             labels.append(True)
-        elif known and (share < SOME_STOP_WORDS / 4 and len(b.text) >= LONG if b.article else
-                        share < SOME_STOP_WORDS / 2 and len(b.text) >= SHORT):
+        elif known and not b.article and share < SOME_STOP_WORDS / 2 and len(b.text) >= SHORT:
             labels.append(False)
         else:
             labels.append(None)

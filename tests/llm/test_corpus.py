@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -99,6 +100,22 @@ def test_layout_does_not_hide_the_article(around):
         assert main_text(f"<body><nav>Home</nav>{around.format(page)}<footer>Site</footer></body>") == f"{LONG.strip()}\n\nSo."
 
 
+def test_articles_keep_text_without_stop_words():
+    names = "Anna Berg | Carl Dahl | Eva Falk | Gustav Holm | " * 8
+    short = "Berg, Dahl"
+    page = f"<body><nav><a href='/'>Home</a></nav><article><p>{names}<p>{short}<p>{names}<p>{LONG}</article><p>{LONG}</p></body>"
+    assert main_text(page).startswith("\n\n".join([names.strip(), short, names.strip(), LONG.strip()]))
+
+
+def test_broken_quotes_in_tags():
+    assert main_text(f"<article><p title=\"15\" screen\">{LONG}<p title='a>b' x='>{LONG}</article>") == \
+        f"{LONG.strip()}\n\n{LONG.strip()}"
+    for piece in ('<p title="x>', "<p title='", "<p ", "<!", '<a href="/">a</a" ', "< "):
+        started = time.process_time()
+        main_text(f"<article><p>{LONG}" + piece * (1_000_000 // len(piece)))
+        assert time.process_time() - started < 20, piece
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None), (1, "u", ""), (None, None, "<p"), (2, "v", "<article>x<p>" + "<div>" * 3_000 + "y"), (3, "w", "a<b&#0;")]
     rows = extract_main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
