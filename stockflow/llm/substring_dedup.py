@@ -16,18 +16,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.llm.textblocks import blocks, mix, ngram_hashes, text_bytes
+from stockflow.llm.textblocks import blocks, ngram_hashes, text_bytes
 
 WINDOW, NODE = 13, 5
-PATH_EDGES = 32  # a path's marks are the bits of a number
-
-_SALT = np.uint64(0xD6E8FEB86659FD93)
+HASH_BYTES = 6  # of an edge's hash
+PATH_EDGES = 32  # a path's marks are the lower half of a number, its first word is the upper one
 
 
 def _document_key() -> list[Column]:
     """Id (null comes last) and a mark that tells texts with the same id apart."""
     return [F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1)).alias("_doc"),
-            F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(0xFFFF)).alias("_version")]
+            F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(0xFFFF)).cast("int").alias("_version")]
 
 
 def graph_paths(docs: DataFrame) -> DataFrame:
@@ -55,15 +54,17 @@ def graph_paths(docs: DataFrame) -> DataFrame:
                 first = np.flatnonzero(fresh)
                 at = inside[first] - block.bounds[row[first]]
                 where = block.first_row + row[first]
+                # Half of a node's hash brings equal edges together; the edges' own hashes tell them apart.
+                offsets = np.append(first, len(edges)).astype(np.int32) * HASH_BYTES
+                hashes = np.ascontiguousarray(edges.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
                 yield pa.record_batch(
-                    [pa.array(smallest[first].view(np.int64)), pa.array(ids[where]),
-                     pa.array(at * 65_536 + versions[where]),
-                     pa.ListArray.from_arrays(pa.array(np.append(first, len(edges)).astype(np.int32)),
-                                              pa.array(edges.astype(np.uint32).view(np.int32)))],
-                    ["node", "doc", "place", "edges"])
+                    [pa.array(ids[where]), pa.array(at * 65_536 + versions[where]),
+                     pa.array(smallest[first].astype(np.uint32).view(np.int32)),
+                     pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(hashes)])],
+                    ["doc", "place", "node", "edges"])
 
     return (docs.select(*_document_key(), text_bytes("text").alias("text"))
-            .mapInArrow(run, "node bigint, doc bigint, place bigint, edges array<int>"))
+            .mapInArrow(run, "doc bigint, place bigint, node int, edges binary"))
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -76,8 +77,19 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def edge_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All edges of a batch of paths, and where each path's edges start."""
+    wide = np.int64 if pa.types.is_large_binary(column.type) else np.int32
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, wide)[column.offset:column.offset + len(column) + 1].astype(np.int64)
+    hashes = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]].reshape(-1, HASH_BYTES)
+    edges = np.zeros((len(hashes), 8), np.uint8)
+    edges[:, :HASH_BYTES] = hashes
+    return edges.view(np.uint64).ravel(), (offsets - offsets[0]) // HASH_BYTES
+
+
 def repeated_paths(paths: DataFrame) -> DataFrame:
-    """Paths with edges that a document with a smaller id has: ``doc``, ``place``, ``marks``."""
+    """Paths with edges that a document with a smaller id has: ``doc``, ``version``, ``marks``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The edges of the last node so far, since its paths may go on in the next batch.
@@ -86,10 +98,8 @@ def repeated_paths(paths: DataFrame) -> DataFrame:
             if not len(batch):
                 continue
             node, doc = batch.column("node").to_numpy(), batch.column("doc").to_numpy()
-            edges = batch.column("edges")
-            offsets = edges.offsets.to_numpy() - edges.offsets[0].as_py()
+            keys, offsets = edge_hashes(batch.column("edges"))
             path = np.repeat(np.arange(len(node)), np.diff(offsets))
-            keys = mix(edges.flatten().to_numpy().view(np.uint32) * _SALT ^ node.view(np.uint64)[path])
             docs = doc[path]
             if held_node != node[0]:
                 held_keys, held_docs = held_keys[:0], held_docs[:0]
@@ -107,11 +117,12 @@ def repeated_paths(paths: DataFrame) -> DataFrame:
             held_keys, index = np.unique(all_keys[same], return_index=True)
             held_docs = owner[same][index]
             hit = marks != 0
-            yield pa.record_batch([pa.array(doc[hit]), batch.column("place").filter(pa.array(hit)), pa.array(marks[hit])],
-                                  ["doc", "place", "marks"])
+            place = batch.column("place").to_numpy()[hit]
+            yield pa.record_batch([pa.array(doc[hit]), pa.array((place & 0xFFFF).astype(np.int32)),
+                                   pa.array((place >> 16 << 32) | marks[hit])], ["doc", "version", "marks"])
 
     return (paths.repartition("node").sortWithinPartitions("node", "doc")
-            .mapInArrow(run, "doc bigint, place bigint, marks bigint"))
+            .mapInArrow(run, "doc bigint, version int, marks bigint"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -121,15 +132,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     without repeats stay as they are, else each gap becomes a space), ``n_words`` and
     ``n_removed``.  Runs are judged on the input.  Repeated rows don't remove each other,
     and a null id counts as larger than any other.  Null and short texts lose nothing;
-    a null text returns empty.  Runs are compared by a 96-bit hash.
+    a null text returns empty.  Runs that share their smallest node are told apart by a
+    48-bit hash, not word by word: among a million different ones, the chance of any false
+    match is about 1 in 560.
     """
-    marks = (repeated_paths(graph_paths(docs))
-             .groupBy("doc", F.col("place").bitwiseAND(F.lit(0xFFFF)).alias("version"))
-             .agg(F.collect_list(F.shiftright("place", 16)).alias("_first"), F.collect_list("marks").alias("_marks")))
+    marks = repeated_paths(graph_paths(docs)).groupBy("doc", "version").agg(F.collect_list("marks").alias("_marks"))
     others = [docs[c] for c in docs.columns if c != "text"]
     rows = docs.select(F.struct(*others).alias("row"), *_document_key(), text_bytes("text").alias("text"))
     joined = (rows.join(marks, (F.col("_doc") == F.col("doc")) & (F.col("_version") == F.col("version")), "left")
-              .select("row", "text", "_first", "_marks"))
+              .select("row", "text", "_marks"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,12 +149,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 for r in range(block.rows):
                     low, high = block.bounds[r], block.bounds[r + 1]
                     counts.append(high - low)
-                    first = batch.column("_first")[block.first_row + r].as_py()
-                    if first is None:
+                    marks = batch.column("_marks")[block.first_row + r]
+                    if not marks.is_valid:
                         texts.append(batch.column("text")[block.first_row + r].as_py())
                         removed.append(0)
                         continue
-                    gone = _covered(np.array(first), batch.column("_marks")[block.first_row + r].values.to_numpy(), high - low)
+                    gone = _covered(marks.values.to_numpy(), high - low)
                     edge = np.flatnonzero(np.diff(np.concatenate([[True], gone, [True]]).astype(np.int8)))
                     data = block.data
                     texts.append(b" ".join(data[block.starts[low + a]:block.ends[low + b - 1]].tobytes()
@@ -157,10 +168,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     return joined.mapInArrow(run, f"row {kind}, text string, n_words bigint, n_removed bigint")
 
 
-def _covered(first: np.ndarray, marks: np.ndarray, words: int) -> np.ndarray:
+def _covered(marks: np.ndarray, words: int) -> np.ndarray:
     """Which words the marked edges cover."""
     path, bit = np.nonzero((marks[:, None] >> np.arange(PATH_EDGES)) & 1)
-    starts = first[path] + bit
+    starts = (marks[path] >> 32) + bit
     depth = np.zeros(words + 1, np.int64)
     np.add.at(depth, starts, 1)
     np.add.at(depth, starts + WINDOW, -1)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from stockflow.llm.components import connected_components
 from stockflow.llm.jaccard_join import similar_groups
-from stockflow.llm.substring_dedup import remove_repeats
+from stockflow.llm.substring_dedup import HASH_BYTES, edge_hashes, remove_repeats
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 LAST = 1 << 63
@@ -51,6 +53,17 @@ def test_sample_documents_lose_the_same_words(spark, small_dir):
     assert removed(df) == kept_words(df.collect())
 
 
+def test_runs_around_one_common_phrase_are_told_apart():
+    # Paths that all share a node, with 400,000 different edges: by 32 bits, about 19 of them would match.
+    edges = np.random.default_rng(3).integers(0, 1 << 63, 400_000, dtype=np.uint64)
+    data = np.ascontiguousarray(edges.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES])
+    offsets = np.arange(0, len(edges) + 1, 4, dtype=np.int32) * HASH_BYTES
+    column = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    keys, starts = edge_hashes(column.slice(10))
+    assert len(np.unique(keys)) == len(keys) == len(edges) - 40
+    assert starts.tolist() == list(range(0, len(keys) + 1, 4))
+
+
 def groups_by_brute_force(rows, size, percent):
     sets = []
     for r in rows:
