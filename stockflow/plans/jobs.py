@@ -152,6 +152,9 @@ stock_rebalancing_plan = job(outputs.stock_rebalancing_plan)
 stock_ledger_reconciliation = job(outputs.stock_ledger_reconciliation)
 air_freight_savings = job(outputs.air_freight_savings)
 regional_freight_flows = job(outputs.regional_freight_flows)
+month_end_restatements = job(outputs.month_end_restatements)
+reorders_after_delay = job(outputs.reorders_after_delay)
+incremental_refresh = job(outputs.incremental_refresh)
 daily_demand_forecast = job(outputs.daily_demand_forecast)
 csv_exchange = job(outputs.csv_exchange)
 reconcile_star_load = job(outputs.reconcile_star_load)

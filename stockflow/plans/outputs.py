@@ -25,16 +25,18 @@ from stockflow.operators import (
     inventory,
     ledger,
     logistics,
+    loyalty,
     measures,
     outliers,
     quality,
     reports,
+    restatements,
     rules,
     smoothing,
     stock,
     versions,
 )
-from stockflow.plans import clean, fact_table, star
+from stockflow.plans import clean, fact_table, scorecard, star
 from stockflow.plans.loads import publish_load
 from stockflow.session import fresh_dir, lasting_dir, materialize
 from stockflow.sources import calendar
@@ -510,6 +512,14 @@ def regional_freight_flows(src: Inputs) -> DataFrame:
     return freight.regional_freight_flows(src.orders, src.warehouses, src.customers)
 
 
+def month_end_restatements(src: Inputs) -> DataFrame:
+    return restatements.month_end_restatements(src.raw_orders)
+
+
+def reorders_after_delay(src: Inputs) -> DataFrame:
+    return loyalty.reorders_after_delay(src.orders, src.customers)
+
+
 def date_dimension(src: Inputs) -> DataFrame:
     return calendar.date_dimension(src.raw_orders)
 
@@ -539,6 +549,17 @@ def upsert_fact_orders(src: Inputs, replay_first: bool = True) -> DataFrame:
     return fact_table.read_current(src.spark, path)
 
 
+def incremental_refresh(src: Inputs) -> DataFrame:
+    """Keep the monthly warehouse scorecard in a new store, refreshed with each half-year of arrivals."""
+    store = fresh_dir(src.spark, "monthly_scorecard")
+    half = F.year("ingested_at") * 2 + F.floor((F.month("ingested_at") - 1) / 6)
+    # One row per half-year present: a calendar-bounded list of batch labels.
+    labels = [r[0] for r in src.raw_orders.select(half.alias("h")).distinct().orderBy("h").collect()]
+    for label in labels[:-1]:
+        scorecard.refresh_scorecard(src.spark, store, src.raw_orders.where(half == label))
+    return scorecard.refresh_scorecard(src.spark, store, src.raw_orders.where(half == labels[-1]) if labels else src.raw_orders)
+
+
 def clean_orders(src: Inputs) -> DataFrame:
     """Write the cleaned orders (failing rows quarantined) and return the clean rows."""
     return clean.write_clean_orders(src.spark, src.orders, fresh_dir(src.spark, "clean_orders"),

@@ -47,7 +47,7 @@ REFRESH_OUTPUTS = (
     "warehouse_status_mix", "on_time_heatmap", "warehouse_rank_by_quarter", "supplier_scorecard",
     "category_mix", "weekend_profile", "supplier_quality_drivers",
     "warehouse_stock_history", "stock_rebalancing_plan", "stock_ledger_reconciliation", "daily_demand_forecast",
-    "air_freight_savings", "regional_freight_flows",
+    "air_freight_savings", "regional_freight_flows", "month_end_restatements", "reorders_after_delay",
 )
 
 

@@ -15,7 +15,7 @@ from stockflow.plans.outputs import Inputs
     "monthly_trends", "weekly_demand", "seasonal_decomposition", "actual_vs_forecast", "revenue_to_date", "revenue_period_growth",
     "kpi_by_month", "expensive_routes", "category_mix", "weekend_profile", "lead_time_split", "outlier_summary", "stock_ledger",
     "warehouse_stock_history", "stock_rebalancing_plan", "stock_ledger_reconciliation", "daily_demand_forecast",
-    "air_freight_savings", "regional_freight_flows"])
+    "air_freight_savings", "regional_freight_flows", "reorders_after_delay"])
 def test_orders_are_read_once(spark, small_dir, name):
     read = spark.sparkContext.accumulator(0)
 

@@ -18,16 +18,18 @@ from stockflow.operators import (
     inventory,
     ledger,
     logistics,
+    loyalty,
     measures,
     outliers,
     quality,
     replenishment,
     reports,
+    restatements,
     rules,
     stock,
     versions,
 )
-from stockflow.plans import jobs
+from stockflow.plans import jobs, scorecard
 from stockflow.sources import calendar
 from stockflow.streaming import orders as streaming_orders
 
@@ -92,6 +94,9 @@ REFERENCE_SQL = {
     "supplier_lead_time_actuals": replenishment.SUPPLIER_LEAD_TIME_ACTUALS_SQL,
     "air_freight_savings": freight.AIR_FREIGHT_SAVINGS_SQL,
     "regional_freight_flows": freight.REGIONAL_FREIGHT_FLOWS_SQL,
+    "month_end_restatements": restatements.MONTH_END_RESTATEMENTS_SQL,
+    "reorders_after_delay": loyalty.REORDERS_AFTER_DELAY_SQL,
+    "incremental_refresh": scorecard.MONTHLY_SCORECARD_SQL,
     "date_dimension": calendar.DATE_DIMENSION_SQL,
     "vw_valid_orders": reports.VW_VALID_ORDERS_SQL,
     "vw_order_financials": reports.VW_ORDER_FINANCIALS_SQL,
