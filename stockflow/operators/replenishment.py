@@ -1,10 +1,15 @@
-"""Measured lead times of replenishment orders."""
+"""Measured lead times of replenishment orders, and how long stock lasts until they arrive."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.functions.joins import attach_row
+from stockflow.operators.inventory import latest_from_base
+
+PAIR = ["warehouse_id", "product_id"]
+
 
 def supplier_lead_time_actuals(receipts: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Measured against catalogue lead time for every supplier, and the days to plan with.
@@ -42,6 +47,44 @@ def with_measured_lead_times(suppliers: DataFrame, actuals: DataFrame) -> DataFr
             .select(*suppliers.columns))
 
 
+def stockout_outlook(base: DataFrame, receipts: DataFrame, products: DataFrame, suppliers: DataFrame,
+                     use_days: int = 90) -> DataFrame:
+    """Days that each product's stock covers in each warehouse, expected replenishments included.
+
+    ``base`` is ``stock_base`` of the orders.  Use is the mean of the last ``use_days`` days.
+    Stock only rises when something arrives, so it is enough to find the first day without
+    stock between one arrival and the next.  Overdue replenishments aren't counted on.
+    Amounts are compared as whole millionths of a unit.
+    """
+    lead = supplier_lead_time_actuals(receipts, suppliers).select("supplier_id", F.ceil("policy_lead_days").alias("lead_days"))
+    today = base.agg(F.max("order_date").alias("today"))
+    used = (attach_row(base, today).where(F.col("order_date") > F.date_sub("today", use_days))
+            .groupBy(*PAIR).agg(F.sum("_demand").alias("used")))
+    stock = (latest_from_base(base, PAIR).select(*PAIR, F.col("inventory_level").alias("stock"))
+             .join(used, PAIR, "left").withColumn("used", F.coalesce("used", F.lit(0))))
+    expected = F.datediff(F.date_add("ordered_date", F.col("lead_days").cast("int")), "today")
+    arrivals = (attach_row(receipts.dropDuplicates(["receipt_id"]).where("received_date IS NULL AND units IS NOT NULL")
+                           .join(lead, "supplier_id"), today)
+                .groupBy(*PAIR, F.greatest(expected, F.lit(0)).alias("day")).agg(F.sum("units").alias("units")))
+    # Day 0 stands for today's stock and holds what is overdue.
+    steps = (arrivals.unionByName(stock.select(*PAIR, F.lit(0).alias("day"), F.lit(0).cast("bigint").alias("units")))
+             .groupBy(*PAIR, "day").agg(F.sum("units").alias("units")))
+    by_day = Window.partitionBy(*PAIR).orderBy("day")
+    incoming = F.when(F.col("day") > 0, F.col("units")).otherwise(F.lit(0))
+    steps = steps.select(*PAIR, "day", "units", F.sum(incoming).over(by_day).alias("arrived"), F.lead("day").over(by_day).alias("next_day"))
+    available = F.round(F.col("stock").cast("decimal(38,6)") * 1_000_000).cast("bigint") + F.col("arrived") * 1_000_000
+    lasting = (stock.join(steps, PAIR).withColumn("available", available * use_days)
+               .withColumn("empty", F.when(F.col("used") > 0, F.greatest(F.expr("available DIV (used * 1000000)") + 1, F.col("day"), F.lit(1)))))
+    found = F.when(F.col("next_day").isNull() | (F.col("empty") < F.col("next_day")), F.col("empty"))
+    outlook = lasting.groupBy(*PAIR, "stock", "used").agg(
+        F.sum(F.when(F.col("day") > 0, F.col("units")).otherwise(F.lit(0))).alias("incoming_units"),
+        F.sum(F.when(F.col("day") == 0, F.col("units")).otherwise(F.lit(0))).alias("overdue_units"), (F.min(found) - 1).alias("cover_days"))
+    leads = products.select("product_id", "supplier_id").join(lead, "supplier_id").select("product_id", "lead_days")
+    return outlook.join(leads, "product_id", "left").select(
+        *PAIR, "stock", (F.col("used") / use_days).alias("daily_use"), "incoming_units", "overdue_units", "cover_days",
+        F.coalesce(F.col("cover_days") < F.col("lead_days"), F.lit(False)).alias("reorder_too_late"))
+
+
 # Reference SQL (DuckDB dialect).
 SUPPLIER_LEAD_TIME_ACTUALS_SQL = """
 WITH once AS (SELECT DISTINCT ON (receipt_id) * FROM receipts),

@@ -15,7 +15,8 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockflow.operators.replenishment import supplier_lead_time_actuals as lead_time_actuals
+from stockflow.operators import replenishment
+from stockflow.operators.inventory import stock_base
 from stockflow.plans import outputs, refresh
 from stockflow.plans.loads import store_tables
 from stockflow.plans.outputs import Inputs
@@ -186,4 +187,10 @@ def stream_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def supplier_lead_time_actuals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measured lead times from the folder's ``receipts``."""
-    return lead_time_actuals(read_table(spark, source_dir, "receipts"), read_table(spark, source_dir, "suppliers"))
+    return replenishment.supplier_lead_time_actuals(read_table(spark, source_dir, "receipts"), read_table(spark, source_dir, "suppliers"))
+
+
+def stockout_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days that the stock lasts, from the folder's orders and open ``receipts``."""
+    src = Inputs.read(spark, source_dir)
+    return replenishment.stockout_outlook(stock_base(src.orders), read_table(spark, source_dir, "receipts"), src.products, src.suppliers)
