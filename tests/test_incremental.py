@@ -111,3 +111,16 @@ def test_scorecards_and_forecasts_are_stored(spark, small_dir):
         assert sorted(paths) == stored
         assert later.read.parquet(paths[name]).collect() == returned.collect()
         assert all(later.read.parquet(path).count() for path in paths.values())
+
+
+def _feed_as_folder(spark, source_dir: str) -> str:
+    """The tables of ``source_dir`` with the order feed stored as a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="feed-")
+    read_table(spark, source_dir, "raw_orders").repartition(3).write.parquet(f"{folder}/raw_orders.parquet")
+    for name in ("products", "warehouses", "suppliers", "customers"):
+        os.symlink(f"{source_dir}/{name}.parquet", f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_order_stream_reads_a_folder_of_files(spark, small_dir):
+    assert_same(jobs.stream_current_orders(spark, _feed_as_folder(spark, small_dir)), CURRENT_ORDERS_SQL, small_dir)
