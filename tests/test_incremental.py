@@ -124,3 +124,7 @@ def _feed_as_folder(spark, source_dir: str) -> str:
 
 def test_order_stream_reads_a_folder_of_files(spark, small_dir):
     assert_same(jobs.stream_current_orders(spark, _feed_as_folder(spark, small_dir)), CURRENT_ORDERS_SQL, small_dir)
+
+
+def test_inventory_stream_reads_a_folder_of_files(spark, small_dir):
+    assert_same(jobs.stream_inventory_snapshot(spark, _feed_as_folder(spark, small_dir)), LATEST_INVENTORY_SQL, small_dir)
