@@ -94,14 +94,11 @@ NAMES = ("embed", "place", "query", "key", "value", "gate", "bias")
 
 
 class Learner:
-    """Changes a model step by step; ``tally`` counts recent symbols by expert, ``seen`` all of them.
+    """Changes a model step by step; ``tally`` counts recent symbols by expert, ``seen`` all of them."""
 
-    All windows count; the first ``leading`` ones of each batch also change the other parameters.
-    """
-
-    def __init__(self, model: AttentionModel, common: np.ndarray, leading: int = BATCH):
+    def __init__(self, model: AttentionModel, common: np.ndarray):
         self.model = replace(model, **{n: getattr(model, n).copy() for n in NAMES})
-        self.common, self.leading = common, leading
+        self.common = common
         self.first = {n: np.zeros_like(getattr(model, n)) for n in NAMES}
         self.second = {n: np.zeros_like(getattr(model, n)) for n in NAMES}
         self.tally = model.experts * 2_000
@@ -121,9 +118,7 @@ class Learner:
             f = model.forward(x)
             share = f["gates"] * model.experts[y]
             share /= share.sum(axis=2, keepdims=True)
-            k = self.leading
-            gate = (f["gates"][:k] - share[:k]) * inside[:k, :, None]
-            self._follow(*_gradients(model, {n: v[:k] for n, v in f.items()}, x[:k], gate), inside[:k].sum())
+            self._follow(*_gradients(model, f, x, (f["gates"] - share) * inside[:, :, None]), inside.sum())
             self.tally *= 0.99
             rows, sums = sums_by_row(y[inside], share[inside])
             self.tally[rows] += sums
@@ -157,13 +152,12 @@ def experts_of(tally: np.ndarray, common: np.ndarray) -> np.ndarray:
     return experts / experts.sum(axis=0)
 
 
-def learn_part(model: AttentionModel, common: np.ndarray, parts: Iterable[np.ndarray], seed: int = 5,
-               leading: int = BATCH // 4) -> np.ndarray:
+def learn_part(model: AttentionModel, common: np.ndarray, parts: Iterable[np.ndarray], seed: int = 5) -> np.ndarray:
     """What one part of the texts teaches, as numbers that can be added to those of other parts.
 
     They are the number of symbols, the parameters times that number, and the symbols by expert.
     """
-    learner, rng, size = Learner(model, common, leading), np.random.default_rng(seed), 0
+    learner, rng, size = Learner(model, common), np.random.default_rng(seed), 0
     for symbols in parts:
         learner.learn(symbols, rng)
         size += len(symbols) - 1
@@ -225,7 +219,7 @@ def _gradients(m: AttentionModel, f: dict[str, np.ndarray], x: np.ndarray, gate:
 
     h = gate @ m.gate.T
     weight = h @ f["v"].transpose(0, 2, 1)
-    weight = f["weight"] * (weight - (weight * f["weight"]).sum(axis=2, keepdims=True))
+    weight = f["weight"] * (weight - np.einsum("bij,bij->bi", weight, f["weight"])[:, :, None])
     q, k, v = weight @ f["k"], weight.transpose(0, 2, 1) @ f["q"], f["weight"].transpose(0, 2, 1) @ h
     inner = h + q @ m.query.T + k @ m.key.T + v @ m.value.T
     symbols, embed = sums_by_row(x.ravel(), inner.reshape(-1, WIDTH))
