@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from stockflow.operators.versions import late_arrival_report
 from stockflow.operators.loyalty import reorders_after_delay
 from stockflow.operators.restatements import month_end_restatements
 from stockflow.plans import scorecard
@@ -84,3 +85,15 @@ def test_an_interrupted_refresh_leaves_no_trace(spark, tmp_path, monkeypatch):
         with pytest.raises(RuntimeError):
             refresh_scorecard(spark, store, second)
     assert [tuple(r)[:4] for r in refresh_scorecard(spark, store, second).collect()] == [("2024-02", "DC01", 1, Decimal("11.00"))]
+
+
+def test_late_arrivals_are_counted_without_sets_of_versions(spark):
+    """Copies count once, and so does an order with several late versions."""
+    rows = [("a", "2024-01-05", "2024-01-06"), ("a", "2024-01-05", "2024-03-01"), ("a", "2024-01-05", "2024-03-01"),
+            ("a", "2024-01-05", "2024-03-02"), ("b", "2024-01-31", "2024-03-01"), ("b", "2024-02-01", "2024-06-01")]
+    feed = (spark.createDataFrame(rows, "order_id string, day string, at string")
+            .selectExpr("order_id", "date(day) AS order_date", "timestamp(at) AS ingested_at"))
+    report = late_arrival_report(feed)
+    assert sorted(map(tuple, report.collect())) == [("2024-01", 4, 2, 57, 1), ("2024-02", 1, 1, 121, 1)]
+    plan = report._jdf.queryExecution().sparkPlan().toString()
+    assert "Expand" not in plan and plan.count("Exchange") == 1
