@@ -128,3 +128,14 @@ def test_order_stream_reads_a_folder_of_files(spark, small_dir):
 
 def test_inventory_stream_reads_a_folder_of_files(spark, small_dir):
     assert_same(jobs.stream_inventory_snapshot(spark, _feed_as_folder(spark, small_dir)), LATEST_INVENTORY_SQL, small_dir)
+
+
+def test_merges_spread_many_rows_over_more_tasks(spark, small_dir, monkeypatch):
+    """However few shuffle partitions the session has, a task gets about as many rows as allowed."""
+    monkeypatch.setattr(fact_table, "ROWS_PER_TASK", 100)
+    table = os.path.join(tempfile.mkdtemp(prefix="fact-"), "t")
+    raw = read_table(spark, small_dir, "raw_orders").limit(1_000)
+    fact_table.merge_order_versions(spark, table, raw)
+    found = fact_table.read_current(spark, table)
+    assert found.rdd.getNumPartitions() >= found.count() // 100
+    assert found.count() == raw.select("order_id").distinct().count()
