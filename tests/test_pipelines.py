@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockflow.operators.versions import current_orders
-from stockflow.plans import clean, jobs, star
+from stockflow.plans import clean, jobs, outputs, star
 from stockflow.plans.outputs import Inputs
+from stockflow.session import store_rows
 from stockflow.sources.tables import read_table
 
 
@@ -123,3 +124,19 @@ def test_full_refresh_writes_every_table(spark, small_dir):
     raw = read_table(spark, small_dir, "raw_orders")
     assert listing["current_orders"] == raw.select("order_id").distinct().count()
     assert listing["fact_orders"] <= listing["current_orders"]
+
+
+def test_cleaning_neither_deals_out_whole_orders_nor_keeps_them_uncompressed(spark, small_dir):
+    plan = _physical(clean.clean_orders(Inputs.read(spark, small_dir).orders, already_current=True)).split("\n")
+    assert not [line for line in plan if "ExistingRDD" in line and "order_id#" in line]
+    assert not [line for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning" in line and "order_id#" in below]
+
+
+def test_star_load_reads_orders_that_are_already_stored(spark, small_dir, monkeypatch):
+    stored = []
+    for module in (clean, outputs):
+        monkeypatch.setattr(module, "store_rows", lambda df: stored.append(df.columns) or store_rows(df))
+    tables = {r.table_name: r for r in jobs.reconcile_star_load(spark, small_dir).collect()}
+    assert len(stored) == 1
+    fact = tables["fact_orders"]
+    assert (fact.stored_rows, fact.missing_keys, fact.extra_keys, fact.changed_rows) == (fact.source_rows, 0, 0, 0)
