@@ -19,6 +19,7 @@ from stockflow.operators import (
     reports,
     versions,
 )
+from stockflow.operators.quantiles import value_histogram
 from stockflow.sources.tables import RAW_ORDERS_SCHEMA
 
 D = dt.date
@@ -63,6 +64,20 @@ def test_imputation_uses_median_unknown_and_keeps_delivery_date(spark):
     assert filled.filter(F.col("delivery_date").isNull()).count() == 3
 
 
+def test_medians_are_only_computed_for_columns_that_lack_values(spark, monkeypatch):
+    counted = []
+
+    def histogram(rows, *args):
+        counted.extend(r[0] for r in rows.select("column_name").distinct().collect())
+        return value_histogram(rows, *args)
+
+    monkeypatch.setattr(quality, "value_histogram", histogram)
+    df = orders(spark, [{"inventory_level": 1.0}, {"inventory_level": None}]).fillna({"stock_issued": 1.0})
+    assert "inventory_level" in {r.column_name for r in quality.imputation_values(df).collect()}
+    assert "inventory_level" in counted and "stock_issued" not in counted
+    assert quality.imputation_values(df.select("order_id", "stock_issued")).collect() == []
+
+
 @pytest.mark.parametrize("x, flagged", [(7.0, 0), (8.0, 1)])
 def test_iqr_fences(spark, x, flagged):
     df = orders(spark, [{"distance_km": v} for v in (1.0, 2.0, 3.0, 4.0, x)])
