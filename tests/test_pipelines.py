@@ -7,9 +7,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from stockflow.operators import quality
 from stockflow.operators.versions import current_orders
 from stockflow.plans import clean, jobs, outputs, star
 from stockflow.plans.outputs import Inputs
+from stockflow.plans.refresh import refresh
 from stockflow.session import store_rows
 from stockflow.sources.tables import read_table
 
@@ -140,3 +142,27 @@ def test_star_load_reads_orders_that_are_already_stored(spark, small_dir, monkey
     assert len(stored) == 1
     fact = tables["fact_orders"]
     assert (fact.stored_rows, fact.missing_keys, fact.extra_keys, fact.changed_rows) == (fact.source_rows, 0, 0, 0)
+
+
+def test_refresh_computes_what_its_tables_share_once(spark, small_dir, monkeypatch):
+    calls = []
+
+    def counted(module, name):
+        compute = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda *args, **kwargs: calls.append(name) or compute(*args, **kwargs))
+
+    counted(quality, "imputation_values")
+    counted(outputs.inventory, "stock_base")
+    for module in (outputs.ledger, outputs.stock):
+        counted(module, "stock_ledger")
+    src = Inputs.read(spark, small_dir)
+    names = ("impute_missing", "outlier_fences", "outlier_summary", "demand_stats", "reorder_policy", "stock_ledger",
+             "stock_ledger_reconciliation")
+    target = tempfile.mkdtemp(prefix="refresh-")
+    refresh(spark, src.raw_orders, src.products, src.warehouses, src.suppliers, src.customers, f"{target}/tables", output_names=names)
+    assert sorted(calls) == ["imputation_values", "stock_base", "stock_ledger"]
+    for name in names:
+        # Sums of floating-point numbers depend on the order of the rows in their last digits.
+        stored, alone = (df.select(*[F.round(c, 6).alias(c) if kind == "double" else c for c, kind in df.dtypes])
+                         for df in (spark.read.parquet(f"{target}/tables/outputs/{name}"), getattr(outputs, name)(src)))
+        assert stored.exceptAll(alone).isEmpty() and alone.exceptAll(stored).isEmpty()
