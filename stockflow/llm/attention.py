@@ -7,7 +7,7 @@ symbols.  So a probability needs no sum over the vocabulary.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache
 
@@ -18,6 +18,8 @@ WIDTH, TOPICS = 16, 8
 CONTEXT, OVERLAP = 32, 8
 #: Windows learnt from at once.
 BATCH = 256
+#: Windows computed at once, so few that they fit into a processor's cache.
+PART = 64
 #: How fast embeddings change; most occur in few batches.
 EMBED_RATE = 0.05
 #: Symbol 0 stands for all rare ones, 1 for the start and the end of a text.
@@ -37,19 +39,35 @@ class AttentionModel:
     bias: np.ndarray
     experts: np.ndarray  # symbols x experts
 
-    def forward(self, before: np.ndarray) -> dict[str, np.ndarray]:
-        """Gates for windows of symbols (windows x length), each from itself and those before it."""
-        x = self.embed[before] + self.place[:before.shape[1]]
-        flat = x.reshape(-1, WIDTH)
-        q, k, v = ((flat @ m).reshape(x.shape) for m in (self.query, self.key, self.value))
-        weight = _exp(q @ k.transpose(0, 2, 1))
-        weight *= _past(before.shape[1])
-        weight /= weight @ np.ones((before.shape[1], 1), np.float32)
-        h = x + weight @ v
-        gates = _exp(h.reshape(-1, WIDTH) @ self.gate + self.bias)
-        gates /= gates @ np.ones((gates.shape[1], 1), np.float32)
-        gates = gates.reshape(*before.shape, -1)
-        return {"x": x, "q": q, "k": k, "v": v, "weight": weight, "h": h, "gates": gates}
+    def joined(self) -> tuple[np.ndarray, np.ndarray]:
+        """The maps that follow each other, multiplied: query with key, and what gives the gates.
+
+        The gates come from a symbol, the mixture of those before it, and 1.
+        """
+        return self.query @ self.key.T, np.concatenate([self.gate, self.value @ self.gate, self.bias[None]])
+
+    def forward(self, before: np.ndarray, joined: tuple[np.ndarray, np.ndarray], first: int = 0) -> dict[str, np.ndarray]:
+        """Gates for windows of symbols (windows x length), each from itself and those before it.
+
+        Positions before ``first`` only serve as context.  All results but ``weight`` (windows x
+        seen x seeing positions) have the positions last, since long rows are the fastest to
+        compute with.  ``x`` ends with ones, so that products with it also give sums.
+        """
+        pair, side = joined
+        size, length = before.shape
+        x = np.ones((WIDTH + 1, size, length), np.float32)
+        x[:WIDTH] = (self.embed.take(before, axis=0) + self.place[:length]).transpose(2, 0, 1)
+        y = (pair.T @ x[:WIDTH].reshape(WIDTH, -1)).reshape(WIDTH, size, length)[:, :, first:]
+        weight = _exp(x[:WIDTH].transpose(1, 2, 0) @ y.transpose(1, 0, 2))
+        weight *= _past(length)[:, first:]
+        inputs = np.empty((len(side), size, length - first), np.float32)
+        inputs[:WIDTH] = x[:WIDTH, :, first:]
+        np.matmul(x.transpose(1, 0, 2), weight, out=inputs[WIDTH:].transpose(1, 0, 2))
+        total = inputs[-1].copy()
+        inputs[WIDTH:] /= total
+        gates = _exp(side.T @ inputs.reshape(len(side), -1))
+        gates /= _sums(gates)
+        return {"x": x, "y": y, "weight": weight, "total": total, "inputs": inputs, "gates": gates}
 
     def log_probabilities(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Natural log probability of every symbol of texts that begin at ``starts``.
@@ -68,26 +86,39 @@ class AttentionModel:
         before[starts] = EDGE
         target = np.append(symbols, np.zeros(CONTEXT, symbols.dtype))
         end = starts[text] + lengths[text]
-        out = np.empty(len(symbols))
-        for at in range(0, len(text), 512):
-            places = first[at:at + 512, None] + np.arange(CONTEXT)
-            gates = self.forward(before[places])["gates"]
-            p = np.einsum("btk,btk->bt", gates, self.experts[target[places]])
-            used = (places < end[at:at + 512, None]) & ((np.arange(CONTEXT) >= OVERLAP) | (number[at:at + 512, None] == 0))
-            out[places[used]] = np.log(p[used])
+        out, joined = np.empty(len(symbols)), self.joined()
+        for context in (0, OVERLAP):
+            for at in _cut(np.flatnonzero((number > 0) == (context > 0)), PART):
+                places = first[at, None] + np.arange(CONTEXT)
+                gates = self.forward(before.take(places), joined, context)["gates"]
+                places = places[:, context:]
+                p = _sums(gates * self.experts.take(target.take(places).ravel(), axis=0).T)
+                used = (places < end[at, None]).ravel()
+                out[places.ravel()[used]] = np.log(p[used])
         return out
 
 
+def _cut(rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """The rows in parts of at most ``size``."""
+    return (rows[at:at + size] for at in range(0, len(rows), size))
+
+
+def _sums(x: np.ndarray) -> np.ndarray:
+    """Sums over the first axis of a matrix."""
+    return np.ones(len(x), x.dtype) @ x
+
+
 def _exp(x: np.ndarray) -> np.ndarray:
     """Exponentials in place, within what sums of single-precision numbers can hold."""
-    np.clip(x, -40, 40, out=x)
+    if x.size and (x.max() > 40 or x.min() < -40):
+        np.clip(x, -40, 40, out=x)
     return np.exp(x, out=x)
 
 
 @lru_cache(maxsize=8)
 def _past(length: int) -> np.ndarray:
-    """1 where a position may look: at itself and those before it."""
-    return np.tril(np.ones((length, length), np.float32))
+    """1 where the second position may look at the first: at itself and those before it."""
+    return np.triu(np.ones((length, length), np.float32))
 
 
 NAMES = ("embed", "place", "query", "key", "value", "gate", "bias")
@@ -107,22 +138,33 @@ class Learner:
 
     def learn(self, symbols: np.ndarray, rng: np.random.Generator) -> None:
         """One pass over the windows of joined texts, which begin with ``EDGE``, in random order."""
-        before, target = symbols[:-1], symbols[1:]
-        model, count = self.model, self.model.experts.shape[1]
-        order = rng.permutation(np.arange(0, len(target), CONTEXT))
-        for at in range(0, len(order), BATCH):
-            places = order[at:at + BATCH, None] + np.arange(CONTEXT)
-            inside = places < len(target)
-            places = np.minimum(places, len(target) - 1)
-            x, y = before[places], target[places]
-            f = model.forward(x)
-            share = f["gates"] * model.experts[y]
-            share /= share.sum(axis=2, keepdims=True)
-            self._follow(*_gradients(model, f, x, (f["gates"] - share) * inside[:, :, None]), inside.sum())
+        model, size = self.model, len(symbols) - 1
+        for batch in _cut(rng.permutation(np.arange(0, size, CONTEXT)), BATCH):
+            places = batch[:, None] + np.arange(CONTEXT + 1)
+            inside = places[:, :-1] < size
+            windows = symbols.take(places, mode="clip")
+            # For each symbol the gradient of its embedding, and its part in the experts as the one to predict.
+            changes = np.zeros((WIDTH + model.experts.shape[1], *windows.shape), np.float32)
+            joined, maps = model.joined(), []
+            for at in range(0, len(batch), PART):
+                part = slice(at, at + PART)
+                f = model.forward(windows[part, :-1], joined)
+                share = f["gates"] * model.experts.take(windows[part, 1:].ravel(), axis=0).T
+                share /= _sums(share)
+                gate = f["gates"] - share
+                if not inside[part].all():
+                    share *= inside[part].ravel()
+                    gate *= inside[part].ravel()
+                grads, changes[:WIDTH, part, :-1] = _gradients(model, f, joined, gate)
+                changes[WIDTH:, part, 1:] = share.reshape(len(share), -1, CONTEXT)
+                maps.append(grads)
+            rows, sums = sums_by_row(windows.ravel(), changes.reshape(len(changes), -1))
+            embed, share = sums[:, :WIDTH], sums[:, WIDTH:]
+            moved = embed.any(axis=1)
+            self._follow({"embed": embed[moved], **{n: sum(m[n] for m in maps) for n in NAMES[1:]}}, rows[moved], int(inside.sum()))
             self.tally *= 0.99
-            rows, sums = sums_by_row(y[inside], share[inside])
-            self.tally[rows] += sums
-            self.seen[rows] += sums
+            self.tally[rows] += share
+            self.seen[rows] += share
             if self.step % 8 == 0:
                 model.experts = experts_of(self.tally, self.common)
 
@@ -131,19 +173,24 @@ class Learner:
         self.step += 1
         for n in NAMES:
             at = symbols if n == "embed" else slice(None)
-            g, first, second, value = grads[n] / count, self.first[n], self.second[n], getattr(self.model, n)
-            first[at] += 0.1 * (g - first[at])
-            second[at] += 0.01 * (g * g - second[at])
-            move = first[at] / (1 - 0.9 ** self.step) / (np.sqrt(second[at] / (1 - 0.99 ** self.step)) + 1e-8)
-            value[at] -= np.float32(EMBED_RATE if n == "embed" else 0.01) * move
+            g, value = grads[n] / count, getattr(self.model, n)
+            first, second = self.first[n][at], self.second[n][at]
+            first = first + 0.1 * (g - first)
+            second = second + 0.01 * (g * g - second)
+            self.first[n][at], self.second[n][at] = first, second
+            value[at] -= (EMBED_RATE if n == "embed" else 0.01) / (1 - 0.9 ** self.step) * first / (
+                np.sqrt(second / (1 - 0.99 ** self.step)) + 1e-8)
 
 
 def sums_by_row(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The different row numbers and the sum of the values of each."""
-    order = np.argsort(rows, kind="stable")
-    rows = rows[order]
-    first = np.flatnonzero(np.diff(rows, prepend=-1))
-    return rows[first], np.add.reduceat(values[order], first, axis=0)
+    """The different row numbers and, for each, the sums of its values (columns x places of ``rows``)."""
+    number = np.bincount(rows)
+    different = np.flatnonzero(number)
+    number[different] = np.arange(len(different))
+    # One count over all cells is several times faster than sums of sorted rows.
+    cells = number.take(rows) + len(different) * np.arange(len(values))[:, None]
+    sums = np.bincount(cells.ravel(), values.ravel(), len(different) * len(values))
+    return different, np.ascontiguousarray(sums.reshape(len(values), -1).T, values.dtype)
 
 
 def experts_of(tally: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -212,21 +259,30 @@ def train(texts: list[np.ndarray], ends_word: np.ndarray, passes: int = 2, seed:
     return learner.model
 
 
-def _gradients(m: AttentionModel, f: dict[str, np.ndarray], x: np.ndarray, gate: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Gradients of the loss, given that of the gates before their softmax, and the symbols whose embeddings have one."""
-    def outer(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return a.reshape(-1, a.shape[2]).T @ b.reshape(-1, b.shape[2])
-
-    h = gate @ m.gate.T
-    weight = h @ f["v"].transpose(0, 2, 1)
-    weight = f["weight"] * (weight - np.einsum("bij,bij->bi", weight, f["weight"])[:, :, None])
-    q, k, v = weight @ f["k"], weight.transpose(0, 2, 1) @ f["q"], f["weight"].transpose(0, 2, 1) @ h
-    inner = h + q @ m.query.T + k @ m.key.T + v @ m.value.T
-    symbols, embed = sums_by_row(x.ravel(), inner.reshape(-1, WIDTH))
+def _gradients(m: AttentionModel, f: dict[str, np.ndarray], joined: tuple[np.ndarray, np.ndarray],
+               gate: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Gradients of the loss for the maps and, position by position, the embeddings, given that of the gates before their softmax."""
+    pair, side = joined
+    x, y, inputs, shape = f["x"], f["y"], f["inputs"], f["y"].shape
+    back = (side @ gate).reshape(inputs.shape)
+    own, mixture = back[:WIDTH], back[WIDTH:-1]
+    mixture /= f["total"]
+    back[-1] = -np.einsum("ijk,ijk->jk", mixture, inputs[WIDTH:-1])
+    weight = x.transpose(1, 2, 0) @ back[WIDTH:].transpose(1, 0, 2)
+    weight *= f["weight"]
+    seen = np.empty(shape, np.float32)
+    np.matmul(x[:WIDTH].transpose(1, 0, 2), weight, out=seen.transpose(1, 0, 2))
+    seen = seen.reshape(WIDTH, -1)
+    own += (pair @ seen).reshape(shape)
+    looked = weight @ np.ascontiguousarray(y.transpose(1, 2, 0))
+    looked += f["weight"] @ np.ascontiguousarray(mixture.transpose(1, 2, 0))
+    own += looked.transpose(2, 0, 1)
+    pairs = x[:WIDTH].reshape(WIDTH, -1) @ seen.T
+    sides = inputs.reshape(len(inputs), -1) @ gate.T
     place = np.zeros_like(m.place)
-    place[:x.shape[1]] = inner.sum(axis=0)
-    return {"embed": embed, "place": place, "query": outer(f["x"], q), "key": outer(f["x"], k),
-            "value": outer(f["x"], v), "gate": outer(f["h"], gate), "bias": gate.sum(axis=(0, 1))}, symbols
+    place[:shape[2]] = np.einsum("ijk->ki", own)
+    return {"place": place, "query": pairs @ m.key, "key": pairs.T @ m.query, "value": sides[WIDTH:-1] @ m.gate.T,
+            "gate": sides[:WIDTH] + m.value.T @ sides[WIDTH:-1], "bias": sides[-1]}, own
 
 
 def _topics(texts: list[np.ndarray], size: int, rng: np.random.Generator) -> np.ndarray:

@@ -12,11 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,12 +95,22 @@ def neighbour_counts(words: DataFrame, tokenizer: str) -> DataFrame:
 
 @dataclass
 class EncodedTexts:
-    """Several texts: marked subword ids, then per word their number and its hash, then words per text."""
+    """Several texts as their different words, and where these occur.
+
+    The different words have marked subword ids, one after another, their number and a hash.
+    """
 
     ids: np.ndarray
     lengths: np.ndarray
     hashes: np.ndarray
-    words: np.ndarray
+    word: np.ndarray  # for each word of the texts, which of the different ones it is
+    words: np.ndarray  # number per text
+
+    def places(self) -> np.ndarray:
+        """For each subword of the texts, its place in ``ids``."""
+        lengths = self.lengths[self.word]
+        shift = (np.cumsum(self.lengths) - self.lengths)[self.word] - (np.cumsum(lengths) - lengths)
+        return np.arange(lengths.sum()) + np.repeat(shift, lengths)
 
 
 class SymbolEncoder:
@@ -112,9 +122,9 @@ class SymbolEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        """Start with no known words: their numbers, their ids one after another, and per word how many and its hash."""
-        self.number: dict[bytes, int] = {}
-        self.ids, self.lengths, self.hashes = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        """Start with no known words: their sorted hashes and numbers, their ids one after another, and how many each has."""
+        self.hashes, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The marked ids of all words, and how many each word has (at least one)."""
@@ -124,23 +134,32 @@ class SymbolEncoder:
         ids[np.cumsum(lengths) - 1] += self.size
         return ids, lengths
 
-    def texts(self, texts: list[bytes]) -> EncodedTexts:
-        """Encode the lower-cased words of each text."""
-        split = [t.lower().split() for t in texts]  # bytes.lower() changes A to Z alone
+    def texts(self, texts: pa.Array) -> EncodedTexts:
+        """Encode the lower-cased words of each text (UTF-8 bytes)."""
+        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.view(pa.string())))
+        split = pc.ascii_split_whitespace(trimmed)
+        # A text without words is split into one empty word.
+        words = np.where(pc.binary_length(trimmed).to_numpy() > 0, pc.list_value_length(split).to_numpy(), 0).astype(np.int64)
+        every = split.flatten()
+        every = every.filter(pc.greater(pc.binary_length(every), 0)).dictionary_encode()
+        different = every.dictionary.view(pa.binary())
+        hashes = np.concatenate([np.zeros(0, np.uint64), *(block.word_hashes() for block in blocks(different))])
         if len(self.number) > self.limit:
             self._forget()
-        if new := list(set(chain.from_iterable(split)).difference(self.number)):
-            self.number.update(zip(new, range(len(self.number), len(self.number) + len(new))))
-            ids, lengths = self.encode(new)
-            hashes = [block.word_hashes() for block in blocks(pa.array([b" ".join(new)], pa.large_binary()))]
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.flatnonzero(np.append(self.hashes, ~hashes[-1:])[at] != hashes)
+        if len(new):
+            ids, lengths = self.encode(different.take(pa.array(new)).to_numpy(zero_copy_only=False).tolist())
+            order = new[np.argsort(hashes[new])]
+            number = np.empty(len(hashes), np.int64)
+            number[new] = np.arange(len(self.number), len(self.number) + len(new))
+            self.hashes, self.number = (np.insert(old, at[order], more[order]) for old, more in
+                                        ((self.hashes, hashes), (self.number, number)))
             self.ids, self.lengths = np.append(self.ids, ids), np.append(self.lengths, lengths)
-            self.hashes = np.concatenate([self.hashes, *hashes])
-        word = np.fromiter(map(self.number.__getitem__, chain.from_iterable(split)), np.int64)
-        lengths = self.lengths[word]
-        # From a word's place in the result to its place among the known words.
-        shift = (np.cumsum(self.lengths) - self.lengths)[word] - (np.cumsum(lengths) - lengths)
-        ids = self.ids[np.arange(lengths.sum()) + np.repeat(shift, lengths)]
-        return EncodedTexts(ids, lengths, self.hashes[word], np.array([len(ws) for ws in split], np.int64))
+            at = np.searchsorted(self.hashes, hashes)
+        known = self.number[at]
+        places = EncodedTexts(self.ids, self.lengths, self.hashes, known, words).places()
+        return EncodedTexts(self.ids[places], self.lengths[known], hashes, every.indices.to_numpy(), words)
 
 
 class PairCounts:
@@ -162,14 +181,18 @@ class PairCounts:
         self.shares = np.maximum(pairs["n"].to_numpy()[known][order] - DISCOUNT, 0) / followed[self.pairs // size]
         self.rest = 1 - np.bincount(self.pairs // size, self.shares, size)
 
-    def blend(self, before: np.ndarray, symbols: np.ndarray, p: np.ndarray) -> np.ndarray:
-        """Probabilities of ``symbols`` after ``before``, where ``p`` are those of the other model."""
+    def inside(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each symbol of words, its share after the one before it, and what is left there for other models.
+
+        The first symbol of a word follows none.
+        """
+        before = np.append(EDGE, symbols[:-1])[:len(symbols)]
+        before[np.cumsum(lengths) - lengths] = EDGE
         if not len(self.pairs):
-            return p
+            return np.zeros(len(symbols)), np.ones(len(symbols))
         pair = before * self.size + symbols
         at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-        seen = np.where(self.pairs[at] == pair, self.shares[at], 0)
-        return PAIR_WEIGHT * (seen + self.rest[before] * p) + (1 - PAIR_WEIGHT) * p
+        return np.where(self.pairs[at] == pair, self.shares[at], 0), self.rest[before]
 
 
 @lru_cache(maxsize=1)
@@ -198,21 +221,26 @@ class TextModel:
 
     def symbols(self, texts: EncodedTexts) -> tuple[np.ndarray, np.ndarray]:
         """The symbols of all texts, each closed by ``EDGE``, and where each text starts."""
-        ends = np.append(0, np.cumsum(texts.lengths))[np.cumsum(texts.words)]
-        return np.insert(self.symbol[texts.ids], ends, EDGE), np.append(0, ends[:-1] + np.arange(1, len(ends)))
+        ends = np.append(0, np.cumsum(texts.lengths[texts.word]))[np.cumsum(texts.words)]
+        return (np.insert(self.symbol[texts.ids][texts.places()], ends, EDGE),
+                np.append(0, ends[:-1] + np.arange(1, len(ends))))
 
     def word_scores(self, texts: EncodedTexts) -> tuple[np.ndarray, np.ndarray]:
         """Attention's log probability and ``counts_of`` every word and, last, end (0) of each text."""
         symbols, starts = self.symbols(texts)
         ends = np.cumsum(texts.words)
-        lengths = np.insert(texts.lengths, ends, 1)
+        lengths = np.insert(texts.lengths[texts.word], ends, 1)
         if self.attention:
-            before = np.append(EDGE, symbols[:-1])  # a text ends with the symbol that also starts one
-            logs = np.log(self.pairs.blend(before, symbols, np.exp(self.attention.log_probabilities(symbols, starts))))
+            logs = self.attention.log_probabilities(symbols, starts)
+            # Neighbours lie inside words, so each different word needs them once.
+            share, rest = self.pairs.inside(self.symbol[texts.ids], texts.lengths)
+            within, places = symbols != EDGE, texts.places()
+            p = np.exp(logs[within])
+            logs[within] = np.log(PAIR_WEIGHT * share[places] + (PAIR_WEIGHT * rest + 1 - PAIR_WEIGHT)[places] * p)
         else:
             logs = np.full(len(symbols), -np.log(len(self.symbol) + 1.0))
         logs[symbols == RARE] -= np.log(len(self.symbol))
-        return np.add.reduceat(logs, np.cumsum(lengths) - lengths), np.insert(self.counts_of(texts.hashes), ends, 0)
+        return np.add.reduceat(logs, np.cumsum(lengths) - lengths), np.insert(self.counts_of(texts.hashes)[texts.word], ends, 0)
 
     def mix(self, logs: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Log10 probabilities from both results of ``word_scores``."""
@@ -237,7 +265,7 @@ def train_text_model(texts: list[bytes], rest: list[bytes], learnt: DataFrame, t
     kept = np.flatnonzero(number > 1)
     model.symbol[kept] = np.arange(2, len(kept) + 2)
     ends_word = np.concatenate([[True, True], kept >= encoder.size])
-    symbols, starts = model.symbols(encoder.texts(texts))
+    symbols, starts = model.symbols(encoder.texts(pa.array(texts, pa.binary())))
     start = train(np.split(symbols, starts[1:]), ends_word, passes=1)
     common = np.concatenate([[number[number == 1].sum(), texts_seen], number[kept]]) + 0.5
     common /= common.sum()
@@ -247,7 +275,7 @@ def train_text_model(texts: list[bytes], rest: list[bytes], learnt: DataFrame, t
         def parts() -> Iterator[np.ndarray]:
             for batch in batches:
                 for at in range(0, len(batch), 256):
-                    some = worker_encoder(tokenizer).texts(batch.column("text").slice(at, 256).to_pylist())
+                    some = worker_encoder(tokenizer).texts(batch.column("text").slice(at, 256))
                     yield np.append(EDGE, symbol.symbols(some)[0])
 
         yield pa.record_batch([pa.array([learn_part(start, common, parts()).tobytes()], pa.binary())], ["learnt"])
@@ -258,7 +286,7 @@ def train_text_model(texts: list[bytes], rest: list[bytes], learnt: DataFrame, t
     model.attention = merged(start, common, total)
     model.pairs = PairCounts(pairs, totals, model.symbol, len(ends_word))
     if rest:
-        logs, seen = model.word_scores(encoder.texts(rest))
+        logs, seen = model.word_scores(encoder.texts(pa.array(rest, pa.binary())))
         shares = seen / max(1, counts.sum())
         for _ in range(20):
             mine = model.mixed * shares
@@ -304,9 +332,9 @@ def score_texts(docs: DataFrame, tokenizer: str, trains: Column, sample_rows: in
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(tokenizer)
         for batch in batches:
-            for at in range(0, len(batch), 64):
-                part = batch.slice(at, 64)
-                texts = encoder.texts(part.column("text").to_pylist())
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                texts = encoder.texts(part.column("text"))
                 logs, counts = model.word_scores(texts)
                 ends = np.cumsum(texts.words + 1)
                 starts = ends - texts.words - 1
@@ -318,7 +346,7 @@ def score_texts(docs: DataFrame, tokenizer: str, trains: Column, sample_rows: in
                      pa.array(np.add.reduceat(np.log10(counts + 1.0) * (counts > 0), starts)),
                      pa.array(np.add.reduceat(model.mix(logs, counts), starts)),
                      pa.ListArray.from_arrays(pa.array(rare_before.astype(np.int32)),
-                                              pa.array(texts.hashes[rare].view(np.int64)))],
+                                              pa.array(texts.hashes[texts.word[rare]].view(np.int64)))],
                     ["doc_id", "trained", "n_tokens", "often", "often_log", "score", "others"])
 
     scored = materialize(docs.select("doc_id", "trained", text_bytes("text").alias("text")).mapInArrow(
